@@ -277,7 +277,8 @@ def shapiro_wilk(df: DataFrame, keys: Sequence[str], value: str, max_p_n: int =
 
 # ---------------------------------------------------------------- Fisher's exact test
 
-FISHER_WORK_LIMIT = 20_000_000
+# Nodes visited before giving up; exact enumeration grows combinatorially with n.
+FISHER_WORK_LIMIT = 200_000
 
 
 def fisher_exact_p(table: list[list[int]], work_limit: int = FISHER_WORK_LIMIT) -> float | None:

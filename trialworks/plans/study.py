@@ -17,7 +17,7 @@ from trialworks.functions.scoring import INSTRUMENTS, score_scale
 from trialworks.functions.text import normalize_email
 from trialworks.operators.skew import DEFAULT_HOT_ROWS
 from trialworks.sources import tables as T
-from trialworks.sources.store import TableStore, input_scope
+from trialworks.sources.store import TableStore, input_scope, path_signature
 
 # Raw arm codes of the assignment sheet and the arm each stands for; codes
 # match exactly, case and spaces counting.
@@ -47,10 +47,19 @@ ITEM_COLUMNS = [c for inst in INSTRUMENTS for c in inst.items]
 NEQ_ITEMS = list(range(1, 21))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast ``df`` after checking it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
+_CHECKED_SIZES: set[tuple[str, int]] = set()
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, what: str, signature: str | None = None) -> DataFrame:
+    """Broadcast ``df`` after checking it has at most ``max_rows`` rows.
+
+    With a ``signature`` of the input (path, size and time) the check runs once per input."""
+    key = (signature, max_rows) if signature else None
+    if key is None or key not in _CHECKED_SIZES:
+        if df.limit(max_rows + 1).count() > max_rows:
+            raise ValueError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
+        if key is not None:
+            _CHECKED_SIZES.add(key)
     return F.broadcast(df)
 
 
@@ -74,7 +83,8 @@ class StudyInputs:
         """Wave manifest, size-checked and marked for broadcast."""
         if self._manifest is None:
             m = self.table(T.MANIFEST, ["source_file", "label", "wave", "week", "waiting_list_form"])
-            self._manifest = bounded_broadcast(m, MAX_MANIFEST_ROWS, "wave_manifest")
+            signature = path_signature(self.spark, T.table_path(self.data_dir, T.MANIFEST))
+            self._manifest = bounded_broadcast(m, MAX_MANIFEST_ROWS, "wave_manifest", signature)
         return self._manifest
 
     def responses(self, columns: list[str]) -> DataFrame:
