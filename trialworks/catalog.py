@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialworks.plans import (adherence, adverse_effects, audits, cleaning, demographics, effects,
-                              medication, summaries)
+from trialworks.plans import (adherence, adverse_effects, audits, cleaning, demographics, effects, incremental,
+                              medication, pipeline, summaries)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "score_submissions": cleaning.score_submissions,
@@ -63,4 +63,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "email_normalization_audit": audits.email_normalization_audit,
     "subject_linkage_report": audits.subject_linkage_report,
     "clean_column_names": audits.clean_column_names,
+    "refresh_assessments_incremental": incremental.refresh_assessments_incremental,
+    "treatment_effects_end_to_end": pipeline.treatment_effects_end_to_end,
 }
