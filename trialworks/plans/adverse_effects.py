@@ -46,7 +46,7 @@ def treated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = change_table(spark, data_dir).filter(F.col("arm").isin(list(inputs.settings.treated_arms))) \
         .select("email", "arm").distinct()
     return salted_join(rows, cohort, ["email"], "inner", salt_source=["submission_id"],
-                       hot_rows=inputs.settings.hot_rows)
+                       hot_rows=inputs.settings.hot_rows, counts_from=inputs.subject_keys())
 
 
 def answer_label(code: F.Column) -> F.Column:

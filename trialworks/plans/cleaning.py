@@ -148,13 +148,15 @@ def most_severe_submission_with_ties(spark: SparkSession, data_dir: str) -> Data
     rows = complete_rows(inputs)
     hot = inputs.settings.hot_rows
 
+    keys = inputs.subject_keys()
+
     def join(big, small, on):
         return salted_join(big, small, on, "inner", salt_source=["submission_id"], hot_rows=hot)
 
     tied = top_per_group_with_ties(rows, ["email", "wave"], ["phq", "gad"], join=join)
     tied = tied.dropDuplicates(["submission_id"])
     with_arm = salted_join(tied, inputs.arm_of_subject(), ["email"], "inner",
-                           salt_source=["submission_id"], hot_rows=hot)
+                           salt_source=["submission_id"], hot_rows=hot, counts_from=keys)
     return with_arm.select("submission_id", "email", "wave", "arm", "phq", "gad", "ucla")
 
 
@@ -170,7 +172,8 @@ def quarantine_frame(inputs: StudyInputs) -> DataFrame:
     known = inputs.manifest().select("source_file", F.lit(True).alias("_known"))
     rows = rows.join(known, "source_file", "left")
     rows = salted_join(rows, inputs.arm_of_subject(), ["email"], "left",
-                       salt_source=["submission_id"], hot_rows=inputs.settings.hot_rows)
+                       salt_source=["submission_id"], hot_rows=inputs.settings.hot_rows,
+                       counts_from=inputs.subject_keys())
     n_missing, n_range = F.col("_missing"), F.col("_range")
     def reason(name, hit, n_items):
         return F.struct(F.lit(name).alias("reason"), hit.alias("hit"), n_items.cast("int").alias("n_items"))

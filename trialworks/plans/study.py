@@ -93,6 +93,10 @@ class StudyInputs:
         df = self.table(T.QUESTIONNAIRE, cols)
         return df.withColumn("email", normalize_email("email"))
 
+    def subject_keys(self) -> DataFrame:
+        """Normalized e-mail of every stored response: the cheap input for finding hot subjects."""
+        return self.responses([]).select("email")
+
     def scored_rows(self, extra: list[str] | None = None) -> DataFrame:
         """One row per stored response (copies included): id, e-mail, wave, three totals."""
         extra = extra or []
