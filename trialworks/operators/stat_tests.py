@@ -360,12 +360,22 @@ class _WorkLimit(Exception):
     pass
 
 
+def min_expected(table: list[list[int]]) -> float:
+    """Smallest expected count under independence over the non-empty rows and columns."""
+    rows = [sum(r) for r in table if sum(r) > 0]
+    cols = [c for c in (sum(col) for col in zip(*table)) if c > 0] if table else []
+    n = sum(rows)
+    return min(r * c for r in rows for c in cols) / n if rows and cols else float("inf")
+
+
 def fisher_exact(counts: DataFrame, keys: Sequence[str], row: str, col: str, count: str = "n",
-                 work_limit: int = FISHER_WORK_LIMIT) -> DataFrame:
+                 work_limit: int = FISHER_WORK_LIMIT, below_min_expected: float | None = None) -> DataFrame:
     """Fisher's exact test per key group of a contingency-count frame (keys, n, p).
 
     Counts are aggregated by Spark; each group's table (levels by arms, a handful of
-    cells) is enumerated on an executor by ``applyInPandas``."""
+    cells) is enumerated on an executor by ``applyInPandas``. With ``below_min_expected``
+    only tables whose smallest expected count is below that bound are enumerated (the
+    others get NULL p), for reports that use the chi-square test on those tables."""
     keys = list(keys)
     cells = counts.select(*keys, F.col(row).cast("string").alias("_row"),
                           F.col(col).cast("string").alias("_col"), F.col(count).cast("long").alias("_n"))
@@ -377,7 +387,10 @@ def fisher_exact(counts: DataFrame, keys: Sequence[str], row: str, col: str, cou
         table = [[int(v) for v in r] for r in grid.to_numpy()]
         out = {k: [pdf[k].iloc[0]] for k in keys}
         out["n"] = [int(pdf["_n"].sum())]
-        out["p"] = [fisher_exact_p(table, work_limit)]
+        if below_min_expected is not None and min_expected(table) >= below_min_expected:
+            out["p"] = [None]
+        else:
+            out["p"] = [fisher_exact_p(table, work_limit)]
         return pd.DataFrame(out)
 
     return cells.groupBy(*keys).applyInPandas(run, schema)

@@ -1,13 +1,18 @@
 """Read many spreadsheet workbooks (.xlsx) in parallel into typed rows.
 
 A workbook is a zip of XML parts and cannot be split, so the unit of
-parallelism is the file: ``binaryFile`` lists and reads the files, and a
+parallelism is the file: ``binaryFile`` lists and reads the files and a
 ``mapInPandas`` task decodes each one (first sheet, shared and inline
-strings, booleans, skipped cells) into long cells (file, row, column,
-value). Spark then names the columns from each file's header row (cleaned to
-snake_case), pivots the cells back to rows and casts each column to the
-narrowest of long, double or string that holds all of its values. Rows are
-tagged with their file and 1-based data-row number.
+strings, booleans, skipped cells). A first pass parses only the header rows,
+cleans them to snake_case (repeated names suffixed per file) and gathers the
+union of names, a list as long as the distinct headers. The second pass
+decodes every file once straight into wide rows of that union, each task
+naming its own file's columns from its header row, so no cell is shuffled.
+The decoded rows are written once under the session's store folder; the type
+of each column (the narrowest of long, double or string that holds all of its
+values) is read from that copy, and the typed rows are returned from it, so
+types and values come from the same decode. Rows are tagged with their file
+and 1-based data-row number; rows without any value are skipped.
 """
 
 from __future__ import annotations
@@ -15,16 +20,18 @@ from __future__ import annotations
 import io
 import re
 import sys
+import uuid
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.functions.text import clean_name
+from trialworks.functions.text import clean_name_py, unique_names
+from trialworks.session import store_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -57,8 +64,10 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def decode_workbook(content: bytes) -> Iterator[tuple[int, int, str | None]]:
-    """(row, column, text) of every non-empty cell of the first sheet, 1-based."""
+def decode_workbook(content: bytes, header_only: bool = False) -> Iterator[tuple[int, int, str | None]]:
+    """(row, column, text) of every non-empty cell of the first sheet, 1-based.
+
+    With ``header_only`` parsing stops at the first cell past row 1."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():
@@ -71,6 +80,8 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, int, str | None]]:
                 match = _CELL_REF.match(node.get("r", ""))
                 if not match:
                     continue
+                if header_only and int(match.group(2)) > 1:
+                    return
                 kind = node.get("t", "n")
                 value_node = node.find("m:v", _NS)
                 if kind == "inlineStr":
@@ -88,19 +99,50 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, int, str | None]]:
                     yield int(match.group(2)), _column_number(match.group(1)), value.strip()
 
 
-def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _header_names(cells: list[tuple[int, int, str]]) -> dict[int, str]:
+    """Column number to cleaned, per-file unique name, from a file's header row."""
+    header = sorted((c, v) for r, c, v in cells if r == 1)
+    return dict(zip([c for c, _ in header], unique_names([clean_name_py(v) for _, v in header])))
+
+
+def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        rows = []
         for path, content in zip(batch["path"], batch["content"]):
-            rows = [(path, r, c, v) for r, c, v in decode_workbook(bytes(content))]
-            yield pd.DataFrame(rows, columns=["file", "sheet_row", "col", "value"])
+            names = _header_names(list(decode_workbook(bytes(content), header_only=True)))
+            rows += [(path, col, name) for col, name in names.items()]
+        yield pd.DataFrame(rows, columns=["file", "col", "name"])
 
 
-def workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Long cells (file, sheet_row, col, value) of every workbook in ``folder``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern) \
+def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern) \
         .option("recursiveFileLookup", "true").load(folder)
-    return files.select("path", "content").mapInPandas(
-        _cells, "file string, sheet_row long, col int, value string")
+
+
+def header_names(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> list[str]:
+    """Union of the cleaned header names of all workbooks, ordered by first column seen."""
+    headers = _list_files(spark, folder, pattern).select("path", "content") \
+        .mapInPandas(_headers, "file string, col int, name string")
+    first_seen = headers.groupBy("name").agg(F.min("col").alias("col")).collect()
+    return [r.name for r in sorted(first_seen, key=lambda r: (r.col, r.name))]
+
+
+def _wide_rows(names: list[str]):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                cells = list(decode_workbook(bytes(content)))
+                header = _header_names(cells)
+                rows: dict[int, dict[str, str]] = {}
+                for r, c, v in cells:
+                    if r > 1 and c in header:
+                        rows.setdefault(r, {})[header[c]] = v
+                ordered = sorted(rows.items())
+                data = {"file": [path] * len(ordered), "row": [r - 1 for r, _ in ordered]}
+                for name in names:
+                    data[name] = [values.get(name) for _, values in ordered]
+                yield pd.DataFrame(data, columns=["file", "row", *names])
+    return decode
 
 
 def _narrowest_type(df: DataFrame, columns: list[str]) -> dict[str, str]:
@@ -116,16 +158,11 @@ def _narrowest_type(df: DataFrame, columns: list[str]) -> dict[str, str]:
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Rows of all workbooks in ``folder``: file, row, then one typed column per cleaned header."""
-    cells = workbook_cells(spark, folder, pattern)
-    headers = cells.filter(F.col("sheet_row") == 1).select("file", "col", clean_name("value").alias("base"))
-    occurrence = F.row_number().over(Window.partitionBy("file", "base").orderBy("col"))
-    headers = headers.withColumn("name", F.when(occurrence == 1, F.col("base"))
-                                 .otherwise(F.concat(F.col("base"), F.lit("_"), occurrence.cast("string"))))
-    # Column names are the union of the (few) cleaned header names, read once on the driver.
-    names = [r.name for r in headers.select("name").distinct().orderBy("name").collect()]
-    first_seen = {r.name: r.col for r in headers.groupBy("name").agg(F.min("col").alias("col")).collect()}
-    names.sort(key=lambda n: (first_seen[n], n))
-    data = cells.filter(F.col("sheet_row") > 1).join(headers.select("file", "col", "name"), ["file", "col"])
-    wide = data.groupBy("file", (F.col("sheet_row") - 1).alias("row")).pivot("name", names).agg(F.first("value"))
+    names = header_names(spark, folder, pattern)
+    schema = ", ".join(["file string", "row long", *[f"`{n}` string" for n in names]])
+    decoded = _list_files(spark, folder, pattern).select("path", "content").mapInPandas(_wide_rows(names), schema)
+    copy = f"{store_root(spark)}/workbook-scans/{uuid.uuid4().hex}"
+    decoded.write.parquet(copy)
+    wide = spark.read.parquet(copy)
     types = _narrowest_type(wide, names)
     return wide.select("file", "row", *[F.col(n).cast(types[n]).alias(n) for n in names])
