@@ -85,6 +85,11 @@ def test_incremental_equals_full_rebuild_and_is_idempotent(spark, smallest, tmp_
     cols = list(full.columns)
     assert rows_of(once, cols, 9) == rows_of(full, cols, 9)
     assert rows_of(twice, cols, 9) == rows_of(full, cols, 9)
+    version = spark.read.text(f"{store}/CURRENT").first()[0]
+    stored = spark.read.parquet(f"{store}/v{version}/assessments").toPandas()
+    rebuilt = cleaning.assessments_table(spark, smallest).toPandas()
+    assess_cols = ["email", "wave", "arm", "submission_id", "phq", "gad", "ucla"]
+    assert rows_of(stored, assess_cols, 9) == rows_of(rebuilt, assess_cols, 9)
 
 
 def test_pipeline_resumes_and_matches(spark, smallest):

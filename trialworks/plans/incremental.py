@@ -12,8 +12,9 @@ State kept between runs, one version folder per run:
 A run reads the version named by the ``CURRENT`` pointer, writes the next
 version and only then moves the pointer, so a run stopped at any point
 leaves the previous version in place and is simply run again. Subjects are
-recomputed when the increment brings them a submission or when their arm or
-birth-year status changed; all other rows are carried over unchanged.
+recomputed when the increment changes one of their kept (subject, wave) rows
+or when their arm or birth-year status changed; all other rows are carried
+over unchanged.
 """
 
 from __future__ import annotations
@@ -114,7 +115,10 @@ def refresh_assessments(spark: SparkSession, data_dir: str, store_dir: str,
     changed = subjects.join(old_subjects.withColumnsRenamed({"arm": "_arm", "has_birth": "_birth"}), "email", "left") \
         .filter(~F.col("arm").eqNullSafe(F.col("_arm")) | ~F.col("has_birth").eqNullSafe(F.col("_birth"))) \
         .select("email")
-    touched = increment.select("email").union(changed).distinct()
+    # A subject's stored rows change only where its kept (subject, wave) row changed: the
+    # difference of the two written best-row tables, not a second scan of the increment.
+    improved = merged.select(*BEST_COLUMNS).join(old_best.select(*BEST_COLUMNS), BEST_COLUMNS, "left_anti")
+    touched = improved.select("email").union(changed).distinct()
 
     recomputed = merged.join(touched, "email", "left_semi").join(
         subjects.filter(F.col("arm").isNotNull()).select("email", "arm"), "email")
