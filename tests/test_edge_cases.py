@@ -111,3 +111,15 @@ def test_funnel_counts(spark, trial_dir):
 def test_attendance_with_unknown_and_missing(spark, trial_dir):
     got = {r.met_criteria: (r.n, r.perc) for r in adherence.attendance_adherence(spark, trial_dir).collect()}
     assert got == {True: (1, 0.5), None: (1, 0.5)}
+
+
+def test_attendance_thresholds_agree_with_the_rule(spark, smallest):
+    from trialworks.plans import adherence
+    by_k = {r.max_absences: r for r in adherence.attendance_by_session_count(spark, smallest).collect()}
+    assert sorted(by_k) == list(range(13))
+    rule = {r.met_criteria: r.n for r in adherence.attendance_adherence(spark, smallest).collect()}
+    four = by_k[adherence.MAX_ABSENCES]
+    assert (four.n_met, four.n_not_met, four.n_unknown) == (rule.get(True, 0), rule.get(False, 0), rule.get(None, 0))
+    met = [by_k[k].n_met for k in range(13)]
+    assert met == sorted(met)
+    assert all(r.n_met + r.n_not_met + r.n_unknown == r.n_subjects for r in by_k.values())

@@ -99,3 +99,20 @@ def test_pipeline_resumes_and_matches(spark, smallest):
     cols = list(direct.columns)
     assert rows_of(first, cols, 9) == rows_of(direct, cols, 9) == rows_of(again, cols, 9)
     assert len(first) == 6
+
+
+def test_export_report_keeps_order_and_values(spark, tmp_path):
+    from trialworks.sources.report import export_report
+    rows = [("GCBT", 8, "neq_02", 3, 10.0), ("App", 4, "neq_01", 1, None), ("App", 4, "neq_10", 0, 0.0),
+            ("GCBT", 4, "neq_01", 2, 50.0)]
+    df = spark.createDataFrame(rows, "arm string, week int, item string, n_yes long, pct double").repartition(3)
+    path = export_report(df, str(tmp_path / "report"), ["arm", "week", "item"])
+    back = spark.read.option("header", True).schema(df.schema).csv(path)
+    parts = sorted(os.listdir(path))
+    ordered = []
+    for name in parts:
+        if name.startswith("part-"):
+            ordered += [tuple(r) for r in spark.read.option("header", True).schema(df.schema)
+                        .csv(os.path.join(path, name)).collect()]
+    assert ordered == sorted(rows, key=lambda r: (r[0], r[1], r[2]))
+    assert back.count() == len(rows)

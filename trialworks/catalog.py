@@ -43,6 +43,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "usage_summary": adherence.usage_summary,
     "attendance_adherence": adherence.attendance_adherence,
     "absence_distribution": adherence.absence_distribution,
+    "attendance_by_session_count": adherence.attendance_by_session_count,
     "adverse_effect_answers_long": adverse_effects.adverse_effect_answers_long,
     "adverse_effect_frequency": adverse_effects.adverse_effect_frequency,
     "adverse_effect_intensity": adverse_effects.adverse_effect_intensity,

@@ -22,6 +22,8 @@ USAGE_COUNTERS = ["n_of_logins", "n_of_sessions", "n_of_exercises", "n_of_journa
 USAGE_MONTHS = (1, 2, 3)
 UNKNOWN_ABSENCES = 99
 MAX_ABSENCES = 4
+# Sessions of the group-therapy programme: the largest meaningful absence count.
+THERAPY_SESSIONS = 12
 
 
 def usage_records(inputs: StudyInputs) -> DataFrame:
@@ -105,6 +107,30 @@ def attendance_adherence(spark: SparkSession, data_dir: str, arm: str = "GCBT",
     return share_of_total(counts, "n", name="perc")
 
 
+def attendance_by_session_count(spark: SparkSession, data_dir: str, arm: str = "GCBT",
+                                sessions: int = THERAPY_SESSIONS) -> DataFrame:
+    """The attendance rule at every threshold: per ``max_absences`` from 0 to ``sessions``, how many
+    therapy-arm subjects missed at most that many sessions, more, or an unknown number.
+
+    Subjects are counted once per absence count (at most ``sessions`` + 2 groups); only those
+    counts are expanded over the thresholds, so the work does not grow with the thresholds."""
+    inputs = StudyInputs(spark, data_dir)
+    cohort = arm_cohort(spark, data_dir, arm).join(absences_by_subject(inputs), "email", "left")
+    per_count = cohort.groupBy("faltas").agg(F.count(F.lit(1)).alias("n"))
+    expanded = per_count.withColumn("max_absences", F.explode(F.sequence(F.lit(0), F.lit(sessions))))
+
+    def total(cond: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+    out = expanded.groupBy("max_absences").agg(
+        total(F.col("faltas") <= F.col("max_absences")).alias("n_met"),
+        total(F.col("faltas") > F.col("max_absences")).alias("n_not_met"),
+        total(F.col("faltas").isNull()).alias("n_unknown"),
+        F.sum("n").cast("long").alias("n_subjects"))
+    return out.select(F.col("max_absences").cast("int"), "n_met", "n_not_met", "n_unknown", "n_subjects",
+                      F.try_divide(F.col("n_met"), F.col("n_subjects").cast("double")).alias("perc_met"))
+
+
 def absence_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the attendance sheet per absence count, the unknown code as NULL."""
     df = StudyInputs(spark, data_dir).table(T.ABSENCES, ["faltas"])

@@ -213,6 +213,17 @@ c AS (
   GROUP BY 1)
 SELECT met_criteria, n, n / sum(n) OVER () AS perc FROM c"""
 
+ATTENDANCE_BY_SESSION_COUNT_SQL = f"""WITH {CHANGE_CTE},
+absences AS (
+  SELECT {_email('email')} AS email, min(CASE WHEN faltas <> 99 THEN faltas END) AS faltas
+  FROM session_absences GROUP BY 1),
+therapy_thresholds AS (
+  SELECT a.faltas, unnest(range(0, 13)) AS k
+  FROM (SELECT DISTINCT email FROM change WHERE arm = 'GCBT') g LEFT JOIN absences a ON g.email = a.email)
+SELECT CAST(k AS INTEGER) AS max_absences, count_if(faltas <= k) AS n_met, count_if(faltas > k) AS n_not_met,
+       count_if(faltas IS NULL) AS n_unknown, count(*) AS n_subjects, count_if(faltas <= k) / count(*) AS perc_met
+FROM therapy_thresholds GROUP BY k"""
+
 ABSENCE_DISTRIBUTION_SQL = """
 WITH c AS (SELECT CAST(nullif(faltas, 99) AS INTEGER) AS faltas, count(*) AS n FROM session_absences GROUP BY 1)
 SELECT faltas, n, n / sum(n) OVER () AS share FROM c"""
@@ -443,6 +454,7 @@ REFERENCE_SQL = {
     "app_adherence": APP_ADHERENCE_SQL,
     "usage_summary": USAGE_SUMMARY_SQL,
     "attendance_adherence": ATTENDANCE_ADHERENCE_SQL,
+    "attendance_by_session_count": ATTENDANCE_BY_SESSION_COUNT_SQL,
     "absence_distribution": ABSENCE_DISTRIBUTION_SQL,
     "adverse_effect_answers_long": ADVERSE_EFFECT_ANSWERS_LONG_SQL,
     "adverse_effect_frequency": ADVERSE_EFFECT_FREQUENCY_SQL,
