@@ -10,6 +10,7 @@ one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,6 +53,60 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in carry])
 
 
+@dataclass(frozen=True)
+class BoundedField:
+    """An integer column of declared range, ranked ascending (largest wins) or descending."""
+
+    name: str
+    expr: Column
+    low: int
+    high: int
+    descending: bool = False
+    out_type: str = "long"
+
+    @property
+    def width(self) -> int:
+        return len(str(self.high - self.low))
+
+
+_PACKED = "decimal(38,0)"
+_PACKED_DIGITS = 38
+
+
+def top_per_group_bounded(df: DataFrame, keys: Sequence[str], order: Sequence[BoundedField],
+                          carry: Sequence[BoundedField] = ()) -> DataFrame:
+    """``top_per_group`` for non-NULL integer fields of declared range, without a sort.
+
+    Each field is shifted into ``[0, high - low]`` (reversed when descending) and the fields
+    are laid side by side in the decimal digits of one ``decimal(38,0)``, ranking fields
+    first. Comparing the packed numbers compares the fields left to right, so the group's
+    winner is a plain ``max``, which a hash aggregate keeps in a fixed-size buffer: partial
+    aggregation runs map-side without sorting the input (a struct maximum needs a sort
+    aggregate). The winner's fields are read back from the digits. Rows with a NULL field
+    are ignored."""
+    fields = list(order) + list(carry)
+    total = sum(f.width for f in fields)
+    if total > _PACKED_DIGITS:
+        raise ValueError(f"fields need {total} decimal digits, more than {_PACKED_DIGITS}")
+    packed, shift = F.lit(0).cast(_PACKED), total
+    for f in fields:
+        shift -= f.width
+        value = f.expr.cast("decimal(20,0)")
+        encoded = (F.lit(f.high).cast("decimal(20,0)") - value) if f.descending \
+            else (value - F.lit(f.low).cast("decimal(20,0)"))
+        packed = packed + encoded.cast(_PACKED) * F.lit(str(10 ** shift)).cast(_PACKED)
+    best = df.groupBy(*keys).agg(F.max(packed.cast(_PACKED)).alias("_best"))
+    digits = F.lpad(F.col("_best").cast("string"), total, "0")
+    out, position = [], 1
+    for f in fields:
+        encoded = F.substring(digits, position, f.width).cast("decimal(21,0)")
+        value = (F.lit(f.high).cast("decimal(21,0)") - encoded) if f.descending \
+            else (encoded + F.lit(f.low).cast("decimal(21,0)"))
+        out.append(value.cast(f.out_type).alias(f.name))
+        position += f.width
+    return best.select(*keys, *out)
+
+
 def top_per_group_with_ties(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                             join: Callable[[DataFrame, DataFrame, list[str]], DataFrame] | None = None
                             ) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.functions.scoring import INSTRUMENTS, score_scale
-from trialworks.operators.relational import (filter_group_size, share_of_total, top_per_group,
-                                              top_per_group_with_ties)
+from trialworks.operators.relational import (BoundedField, filter_group_size, share_of_total,
+                                              top_per_group_bounded, top_per_group_with_ties)
 from trialworks.operators.skew import salted_join
 from trialworks.plans.study import ITEM_COLUMNS, DEFAULT_SETTINGS, StudyInputs, StudySettings
 from trialworks.sources import tables as T
@@ -37,11 +37,29 @@ def complete_rows(inputs: StudyInputs) -> DataFrame:
                     & F.col("phq").isNotNull() & F.col("gad").isNotNull() & F.col("ucla").isNotNull())
 
 
+LONG_RANGE = (-(2 ** 63), 2 ** 63 - 1)
+
+
+def _score_field(instrument) -> BoundedField:
+    n = len(instrument.items)
+    return BoundedField(instrument.name, F.col(instrument.name), (instrument.low - instrument.offset) * n,
+                        (instrument.high - instrument.offset) * n, out_type="int")
+
+
+def most_severe(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Most severe complete submission per key: highest phq, then gad, then the smallest id.
+
+    The totals' ranges follow from the instruments, so the choice is a hash aggregate
+    over one packed number (no sort of the submissions)."""
+    phq, gad, ucla = (_score_field(inst) for inst in INSTRUMENTS)
+    submission = BoundedField("submission_id", F.col("submission_id"), *LONG_RANGE, descending=True)
+    best = top_per_group_bounded(rows, keys, [phq, gad, submission], [ucla])
+    return best.select(*keys, "submission_id", "phq", "gad", "ucla")
+
+
 def best_per_wave(inputs: StudyInputs) -> DataFrame:
     """Most severe complete submission per e-mail and wave: highest phq, gad, then smallest id."""
-    return top_per_group(complete_rows(inputs), ["email", "wave"],
-                         [F.col("phq"), F.col("gad"), -F.col("submission_id")],
-                         ["submission_id", "phq", "gad", "ucla"])
+    return most_severe(complete_rows(inputs), ["email", "wave"])
 
 
 def assessments_frame(inputs: StudyInputs) -> DataFrame:

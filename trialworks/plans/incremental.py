@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.operators.relational import filter_group_size, top_per_group
-from trialworks.plans.cleaning import birth_year_keys, change_frame
+from trialworks.operators.relational import filter_group_size
+from trialworks.plans.cleaning import birth_year_keys, change_frame, most_severe
 from trialworks.plans.study import DEFAULT_SETTINGS, StudyInputs, StudySettings
 from trialworks.sources import tables as T
 from trialworks.sources.store import path_exists
@@ -57,9 +57,7 @@ def _write_pointer(spark: SparkSession, store_dir: str, version: int) -> None:
 
 
 def best_of(rows: DataFrame) -> DataFrame:
-    return top_per_group(rows, ["email", "wave"],
-                         [F.col("phq"), F.col("gad"), -F.col("submission_id")],
-                         ["submission_id", "phq", "gad", "ucla"])
+    return most_severe(rows, ["email", "wave"])
 
 
 def complete_scored(inputs: StudyInputs, received_from: str | None, received_before: str | None) -> DataFrame:
