@@ -115,10 +115,14 @@ class StudyInputs:
     def resolved_arms(self) -> DataFrame:
         """One row per normalized e-mail: the single mapped arm (NULL if none or conflicting)."""
         rows = self.arm_rows().filter(F.col("email").isNotNull())
+        # Arms are aggregated as positions in the declared label list: integer minima and
+        # maxima keep a hash aggregate (string ones would sort every assignment row).
+        labels = F.array(*[F.lit(label) for label in sorted({label for _, label in self.settings.arm_codes})])
+        position = F.array_position(labels, F.col("arm"))
         agg = rows.groupBy("email").agg(F.count(F.lit(1)).alias("n_rows"),
-                                        F.min("arm").alias("_lo"), F.max("arm").alias("_hi"))
-        return agg.select("email", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("arm"),
-                          "n_rows")
+                                        F.min(position).alias("_lo"), F.max(position).alias("_hi"))
+        arm = F.when(F.col("_lo") == F.col("_hi"), F.element_at(labels, F.col("_lo").cast("int")))
+        return agg.select("email", arm.alias("arm"), "n_rows")
 
     def arm_of_subject(self) -> DataFrame:
         return self.resolved_arms().filter(F.col("arm").isNotNull()).select("email", "arm")
