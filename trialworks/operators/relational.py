@@ -114,8 +114,12 @@ def top_per_group_with_ties(df: DataFrame, keys: Sequence[str], order: Sequence[
 
     The maxima come from an aggregate; rows are then matched to them on the keys and the
     ranking values. ``join`` lets the caller pass a skew-aware equi-join."""
-    best = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_best"))
-    best = best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order])
+    if len(order) == 1:
+        # One ranking column: a plain maximum, which a hash aggregate keeps without sorting.
+        best = df.groupBy(*keys).agg(F.max(order[0]).alias(order[0]))
+    else:
+        best = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_best"))
+        best = best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order])
     on = list(keys) + list(order)
     if join is None:
         return df.join(best, on, "left_semi")

@@ -171,7 +171,12 @@ def most_severe_submission_with_ties(spark: SparkSession, data_dir: str) -> Data
     def join(big, small, on):
         return salted_join(big, small, on, "inner", salt_source=["submission_id"], hot_rows=hot)
 
-    tied = top_per_group_with_ties(rows, ["email", "wave"], ["phq", "gad"], join=join)
+    # (phq, gad) ranked as one number: gad stays below its own range's width, so the
+    # maximum of phq * width + gad is the lexicographic maximum of the pair.
+    gad = _score_field(INSTRUMENTS[1])
+    severity = F.col("phq") * F.lit(gad.high - gad.low + 1) + (F.col("gad") - F.lit(gad.low))
+    ranked = rows.withColumn("_severity", severity.cast("long"))
+    tied = top_per_group_with_ties(ranked, ["email", "wave"], ["_severity"], join=join).drop("_severity")
     tied = tied.dropDuplicates(["submission_id"])
     with_arm = salted_join(tied, inputs.arm_of_subject(), ["email"], "inner",
                            salt_source=["submission_id"], hot_rows=hot, counts_from=keys)
