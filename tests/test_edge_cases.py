@@ -123,3 +123,21 @@ def test_attendance_thresholds_agree_with_the_rule(spark, smallest):
     met = [by_k[k].n_met for k in range(13)]
     assert met == sorted(met)
     assert all(r.n_met + r.n_not_met + r.n_unknown == r.n_subjects for r in by_k.values())
+
+
+def test_baseline_table_cells(spark, smallest):
+    from trialworks.plans import demographics
+    rows = demographics.format_baseline_table(spark, smallest).collect()
+    table = demographics.baseline_characteristics(spark, smallest)
+    assert rows[0].variable == "n" and rows[0].level is None
+    sizes = {r.arm: r.denominator for r in table.filter("variable = 'age' AND level IS NULL").collect()}
+    assert {a: rows[0][a] for a in sizes} == {a: f"N = {n}" for a, n in sizes.items()}
+    assert rows[1].variable == "age" and rows[1].level is None and " - " in rows[1].GCBT
+    levels = table.filter("kind = 'categorical'").select("variable", "level").distinct().count()
+    age_unknown = table.filter("variable = 'age' AND level = 'Unknown'").count() > 0
+    assert len(rows) == 2 + levels + int(age_unknown)
+    for r in rows:
+        if r.variable not in ("n", "age") and r.level != "Unknown":
+            assert all(r[a] is None or r[a].endswith("%)") for a in sizes)
+        if r.variable == "cor":
+            assert r.test in ("Pearson's chi-square test", "Fisher's exact test")

@@ -58,6 +58,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "arm_balance_fisher": demographics.arm_balance_fisher,
     "baseline_characteristics": demographics.baseline_characteristics,
     "format_summary_table": demographics.format_summary_table,
+    "format_baseline_table": demographics.format_baseline_table,
     "repeat_submission_report": audits.repeat_submission_report,
     "late_arrival_report": audits.late_arrival_report,
     "approx_distinct_subjects_per_file": audits.approx_distinct_subjects_per_file,
