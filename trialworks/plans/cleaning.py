@@ -75,17 +75,45 @@ def birth_year_keys(inputs: StudyInputs) -> DataFrame:
     return demo.filter(F.col("ano_de_nascimento").isNotNull()).select("email").distinct()
 
 
+def _score_digits() -> list[tuple[str, int, int]]:
+    """(name, low, decimal width) of each total, in packing order."""
+    fields = [_score_field(inst) for inst in INSTRUMENTS]
+    return [(f.name, f.low, f.width) for f in fields]
+
+
+def _pack_scores() -> F.Column:
+    """The three totals of a row as one long, each in its own run of decimal digits."""
+    packed, shift = F.lit(0).cast("long"), 0
+    for name, low, width in reversed(_score_digits()):
+        packed = packed + (F.col(name) - F.lit(low)).cast("long") * F.lit(10 ** shift)
+        shift += width
+    return packed
+
+
+def _unpack_scores(packed: F.Column) -> F.Column:
+    fields, shift = [], 0
+    for name, low, width in reversed(_score_digits()):
+        value = F.floor(packed / F.lit(10 ** shift)) % F.lit(10 ** width) + F.lit(low)
+        fields.insert(0, value.cast("int").alias(name))
+        shift += width
+    return F.when(packed.isNotNull(), F.struct(*fields))
+
+
 def subject_endpoints(assessments: DataFrame) -> DataFrame:
-    """Per subject: arm, baseline row, last-wave row and the last wave number."""
-    scores = F.struct(*[F.col(name).alias(name) for _, name in OUTCOMES])
-    return assessments.groupBy("email").agg(
-        F.max("arm").alias("arm"),
+    """Per subject: arm, baseline row, last-wave row and the last wave number.
+
+    The arm is fixed per subject, so it is a grouping key; the three totals travel packed in
+    one long, so every aggregate buffer is fixed-width and the aggregate hashes."""
+    packed = _pack_scores()
+    ends = assessments.groupBy("email", "arm").agg(
         F.count(F.lit(1)).alias("n_waves"),
         F.min("wave").alias("first_wave"),
         F.max("wave").alias("last_wave"),
-        F.max(F.when(F.col("wave") == 0, scores)).alias("pre"),
-        F.max_by(scores, F.col("wave")).alias("post"),
+        F.max(F.when(F.col("wave") == 0, packed)).alias("_pre"),
+        F.max_by(packed, F.col("wave")).alias("_post"),
     )
+    return ends.select("email", "arm", "n_waves", "first_wave", "last_wave",
+                       _unpack_scores(F.col("_pre")).alias("pre"), _unpack_scores(F.col("_post")).alias("post"))
 
 
 def change_frame(assessments: DataFrame, inputs: StudyInputs) -> DataFrame:
