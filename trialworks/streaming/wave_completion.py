@@ -2,7 +2,7 @@
 
 Questionnaire exports land as Parquet files in a folder. The stream scores
 each row, keeps complete rows with a subject, labels them from the wave
-manifest (a stream-static broadcast join) and de-duplicates (label, subject)
+manifest (a stream-static broadcast join, after a row-count check) and de-duplicates (label, subject)
 pairs in the state store. Each new pair is appended once to a Parquet sink
 whose commit log, together with the query checkpoint, makes the output
 exactly-once: a query stopped at any point and started again on the same
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from trialworks.functions.scoring import INSTRUMENTS, score_scale
 from trialworks.functions.text import normalize_email
-from trialworks.plans.study import ITEM_COLUMNS
+from trialworks.plans.study import ITEM_COLUMNS, MAX_MANIFEST_ROWS, bounded_broadcast
 
 SOURCE_SCHEMA = T.StructType(
     [T.StructField("submission_id", T.LongType()), T.StructField("source_file", T.StringType()),
@@ -37,7 +37,8 @@ def completed_pairs(stream: DataFrame, manifest: DataFrame) -> DataFrame:
         *[score_scale(inst).alias(inst.name) for inst in INSTRUMENTS])
     complete = scored.filter(F.col("email").isNotNull() & F.col("phq").isNotNull()
                              & F.col("gad").isNotNull() & F.col("ucla").isNotNull())
-    labelled = complete.join(F.broadcast(manifest.select("source_file", "label")), "source_file")
+    files = bounded_broadcast(manifest.select("source_file", "label"), MAX_MANIFEST_ROWS, "wave manifest")
+    labelled = complete.join(files, "source_file")
     return labelled.select("label", "email").dropDuplicates(["label", "email"])
 
 
