@@ -307,7 +307,15 @@ def fisher_exact_p(table: list[list[int]], work_limit: int = FISHER_WORK_LIMIT)
     n_rows = len(table)
     work = [0]
 
+    bounds: dict[tuple[int, tuple[int, ...]], tuple[float, float, float]] = {}
+
     def completion_bounds(i: int, cols_left: tuple[int, ...]) -> tuple[float, float, float]:
+        """Log of all completions' total mass, and lower and upper bounds of one completion's
+        log weight, for the rows from ``i`` on; they depend only on the node, so are cached."""
+        key = (i, cols_left)
+        found = bounds.get(key)
+        if found is not None:
+            return found
         rest = sum(cols_left)
         total = lf[rest] - sum(lf[r] for r in row_tot[i:]) - sum(lf[c] for c in cols_left)
         # Upper bound: each remaining row spread as evenly as possible (column totals relaxed).
@@ -318,20 +326,33 @@ def fisher_exact_p(table: list[list[int]], work_limit: int = FISHER_WORK_LIMIT)
             hi -= extra * lf[q + 1] + (k - extra) * lf[q]
         # Lower bound: each remaining row in a single cell (column totals relaxed).
         lo = -sum(lf[r] for r in row_tot[i:])
-        return total, lo, hi
+        bounds[key] = (total, lo, hi)
+        return bounds[key]
 
     def rows_of(r: int, cols_left: tuple[int, ...]):
+        """Every split of ``r`` over the columns within their remaining totals, in lexicographic order."""
         k = len(cols_left)
-
-        def rec(j: int, left: int, acc: list[int]):
+        if k == 2:
+            for v in range(max(0, r - cols_left[1]), min(r, cols_left[0]) + 1):
+                yield (v, r - v)
+            return
+        if k == 3:
+            c0, c1, c2 = cols_left
+            for v0 in range(max(0, r - c1 - c2), min(r, c0) + 1):
+                left = r - v0
+                for v1 in range(max(0, left - c2), min(left, c1) + 1):
+                    yield (v0, v1, left - v1)
+            return
+
+        def rec(j: int, left: int, acc: tuple[int, ...]):
             if j == k - 1:
                 if left <= cols_left[j]:
-                    yield acc + [left]
+                    yield acc + (left,)
                 return
             rest_cap = sum(cols_left[j + 1:])
             for v in range(max(0, left - rest_cap), min(left, cols_left[j]) + 1):
-                yield from rec(j + 1, left - v, acc + [v])
-        yield from rec(0, r, [])
+                yield from rec(j + 1, left - v, acc + (v,))
+        yield from rec(0, r, ())
 
     def visit(i: int, cols_left: tuple[int, ...], past: float) -> float:
         work[0] += 1
@@ -393,4 +414,8 @@ def fisher_exact(counts: DataFrame, keys: Sequence[str], row: str, col: str, cou
             out["p"] = [fisher_exact_p(table, work_limit)]
         return pd.DataFrame(out)
 
-    return cells.groupBy(*keys).applyInPandas(run, schema)
+    # Tables are few and tiny, so adaptive execution would coalesce them into one task and
+    # enumerate them one after another; a repartition to an explicit count on the keys (which
+    # the grouping reuses) keeps each table on its own task.
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cells.repartition(parts, *keys).groupBy(*keys).applyInPandas(run, schema)
