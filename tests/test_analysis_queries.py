@@ -100,3 +100,89 @@ def test_violin_density_is_the_direct_kernel_sum(spark, smallest, change):
         assert np.allclose(group["density"], direct, rtol=0.01)
         checked += 1
     assert checked > 0
+
+
+def upper_normal(z: float) -> float:
+    return 0.5 * math.erfc(z / math.sqrt(2))
+
+
+def test_rank_sum_matches_mid_ranks(spark, smallest, change):
+    got = effects.rank_sum_vs_control(spark, smallest).toPandas()
+    assert len(got) == change["outcome"].nunique() * (change["arm"].nunique() - 1)
+    for r in got.itertuples():
+        x = change[(change.outcome == r.outcome) & (change.arm == "WL")]["delta"]
+        y = change[(change.outcome == r.outcome) & (change.arm == r.arm)]["delta"]
+        both = pd.concat([x, y], ignore_index=True)
+        ranks = both.rank(method="average")
+        nx, ny = len(x), len(y)
+        w = ranks[:nx].sum() - nx * (nx + 1) / 2
+        ties = both.value_counts().to_numpy(float)
+        big_n = nx + ny
+        var = nx * ny / 12 * (big_n + 1 - (ties ** 3 - ties).sum() / (big_n * (big_n - 1)))
+        z = (w - nx * ny / 2 - 0.5) / math.sqrt(var)
+        assert (r.n_control, r.n_arm) == (nx, ny)
+        assert r.w == pytest.approx(w, rel=1e-12) and r.z == pytest.approx(z, rel=1e-9)
+        assert r.p == pytest.approx(upper_normal(z), rel=1e-6, abs=1e-12)
+
+
+def test_one_false_discovery_family(spark, smallest):
+    got = effects.fdr_adjusted_test_family(spark, smallest).toPandas()
+    assert set(got["method"]) == {"Welch", "rank-sum"}
+    known = got[got["p"].notna()].sort_values("p")
+    m = len(known)
+    p = known["p"].to_numpy()
+    adjusted = np.minimum.accumulate((m * p / np.arange(1, m + 1))[::-1])[::-1].clip(max=1)
+    assert np.allclose(known["p_adj"].to_numpy(), adjusted, rtol=1e-12)
+    assert got.loc[got["p"].isna(), "p_adj"].isna().all()
+
+
+def silverman(x: np.ndarray) -> float:
+    q1, q3 = np.quantile(x, [0.25, 0.75])
+    sd = x.std(ddof=1)
+    spread = min(sd, (q3 - q1) / 1.34) or sd or abs(x[0]) or 1.0
+    return 0.9 * spread * len(x) ** -0.2
+
+
+def test_ridge_densities_share_bandwidth_and_grid(spark, smallest, change):
+    got = summaries.change_ridge_density(spark, smallest).toPandas()
+    for outcome, rows in got.groupby("outcome"):
+        deltas = change[change.outcome == outcome]
+        arms = sorted(rows["arm"].unique())
+        h = np.mean([silverman(deltas[deltas.arm == a]["delta"].to_numpy(float)) for a in arms])
+        grid = np.linspace(deltas["delta"].min() - 3 * h, deltas["delta"].max() + 3 * h, 512)
+        for arm in arms:
+            x = deltas[deltas.arm == arm]["delta"].to_numpy(float)
+            part = rows[rows.arm == arm].sort_values("point")
+            direct = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(axis=1) / (len(x) * h * math.sqrt(2 * math.pi))
+            assert np.allclose(part["x"], grid, atol=1e-9)
+            assert np.allclose(part["bandwidth"], h, atol=1e-9)
+            assert np.allclose(part["density"], direct, rtol=0.01)
+
+
+def royston_w(x: np.ndarray) -> float:
+    """Shapiro-Wilk W with Royston's (1995) coefficients, for n above 11."""
+    from statistics import NormalDist
+    x = np.sort(x)
+    n = len(x)
+    m = np.array([NormalDist().inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
+    u = 1 / math.sqrt(n)
+    mm = float(m @ m)
+    an = m[-1] / math.sqrt(mm) + np.polyval([-2.706056, 4.434685, -2.071190, -0.147981, 0.221157, 0], u)
+    an1 = m[-2] / math.sqrt(mm) + np.polyval([-3.582633, 5.682633, -1.752461, -0.293762, 0.042981, 0], u)
+    phi = (mm - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * an ** 2 - 2 * an1 ** 2)
+    a = m / math.sqrt(phi)
+    a[0], a[1], a[-2], a[-1] = -an, -an1, an1, an
+    return min(1.0, float((a @ x) ** 2 / ((x - x.mean()) ** 2).sum()))
+
+
+def test_shapiro_wilk_of_change(spark, smallest, change):
+    got = effects.normality_of_change(spark, smallest).toPandas()
+    checked = 0
+    for r in got.itertuples():
+        x = change[(change.outcome == r.outcome) & (change.arm == r.arm)]["delta"].to_numpy(float)
+        assert r.n == len(x)
+        if len(x) > 11 and np.ptp(x) > 0:
+            assert r.w == pytest.approx(royston_w(x), rel=1e-6)
+            assert r.normal == (r.p > 0.05)
+            checked += 1
+    assert checked > 0
