@@ -186,3 +186,39 @@ def test_shapiro_wilk_of_change(spark, smallest, change):
             assert r.normal == (r.p > 0.05)
             checked += 1
     assert checked > 0
+
+
+def kruskal_h(values: pd.Series, groups: pd.Series) -> float:
+    ranks = values.rank(method="average")
+    n = len(values)
+    h = 12 / (n * (n + 1)) * sum(ranks[groups == g].sum() ** 2 / (groups == g).sum() for g in groups.unique()) \
+        - 3 * (n + 1)
+    ties = values.value_counts().to_numpy(float)
+    return h / (1 - (ties ** 3 - ties).sum() / (n ** 3 - n))
+
+
+def test_baseline_score_balance(spark, smallest, change):
+    got = effects.baseline_score_balance(spark, smallest).toPandas().set_index("outcome")
+    for outcome, group in change.groupby("outcome"):
+        assert got.loc[outcome, "h"] == pytest.approx(kruskal_h(group["pre"], group["arm"]), rel=1e-9)
+
+
+def test_chi_square_from_raw_demographics(spark, smallest, change):
+    from trialworks.plans import demographics
+    variables = ["cor", "sexo", "orientacao_sexual", "estado_civil", "filhos", "renda_merged",
+                 "grau_de_escolaridade", "trabalho"]
+    raw = pd.read_parquet(os.path.join(smallest, "demographics.parquet"), columns=["email", *variables])
+    raw["email"] = raw["email"].map(lambda e: None if e is None else (" ".join(e.lower().split()) or None))
+    raw = raw[raw["email"].notna()]
+    agreed = raw.groupby("email")[variables].agg(lambda s: s.dropna().iloc[0] if s.dropna().nunique() == 1 else None)
+    subjects = change[["email", "arm"]].drop_duplicates().merge(agreed, left_on="email", right_index=True, how="left")
+    got = demographics.arm_balance_chi_square(spark, smallest).toPandas().set_index("variable")
+    for v in variables:
+        table = pd.crosstab(subjects[v], subjects["arm"]).to_numpy(float)
+        n = table.sum()
+        expected = table.sum(axis=1, keepdims=True) * table.sum(axis=0, keepdims=True) / n
+        row = got.loc[v]
+        assert row["n"] == n
+        assert row["df"] == (table.shape[0] - 1) * (table.shape[1] - 1)
+        assert row["statistic"] == pytest.approx(((table - expected) ** 2 / expected).sum(), rel=1e-9)
+        assert row["min_expected"] == pytest.approx(expected.min(), rel=1e-12)
