@@ -46,3 +46,24 @@ def test_bounded_top_row_rejects_too_many_digits(spark):
     except ValueError:
         return
     raise AssertionError("two 20-digit fields must not fit in 38 digits")
+
+
+def test_salted_join_equals_plain_join(spark):
+    from trialworks.operators.skew import salted_join
+    rng = random.Random(3)
+    big_rows = [(i, "hot" if i % 3 else rng.choice(["a", "b", None]), rng.randint(0, 2)) for i in range(2000)]
+    small_rows = [("hot", 0, "x"), ("hot", 1, "y"), ("a", 0, "z"), ("a", 0, "z2"), ("c", 1, "w"), (None, 0, "n")]
+    big = spark.createDataFrame(big_rows, "id long, email string, wave int")
+    small = spark.createDataFrame(small_rows, "email string, wave int, tag string")
+    keys = big.select("email")
+    for how in ("inner", "left"):
+        for on, hot_on in ((["email"], None), (["email", "wave"], None), (["email", "wave"], ["email"])):
+            side = small if on == ["email", "wave"] else small.drop("wave")
+            plain = big.join(side, on, how)
+            salted = salted_join(big, side, on, how, salt_source=["id"], hot_rows=100, buckets=7,
+                                 counts_from=keys if hot_on else None, hot_on=hot_on)
+            cols = sorted(plain.columns)
+            def rows(df):
+                return sorted((tuple(r) for r in df.select(cols).collect()),
+                              key=lambda r: tuple((v is None, str(v)) for v in r))
+            assert rows(salted) == rows(plain), (how, on, hot_on)

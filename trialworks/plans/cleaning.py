@@ -197,7 +197,8 @@ def most_severe_submission_with_ties(spark: SparkSession, data_dir: str) -> Data
     keys = inputs.subject_keys()
 
     def join(big, small, on):
-        return salted_join(big, small, on, "inner", salt_source=["submission_id"], hot_rows=hot)
+        return salted_join(big, small, on, "inner", salt_source=["submission_id"], hot_rows=hot,
+                           counts_from=keys, hot_on=["email"])
 
     # (phq, gad) ranked as one number: gad stays below its own range's width, so the
     # maximum of phq * width + gad is the lexicographic maximum of the pair.
