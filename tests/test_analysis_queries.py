@@ -222,3 +222,34 @@ def test_chi_square_from_raw_demographics(spark, smallest, change):
         assert row["df"] == (table.shape[0] - 1) * (table.shape[1] - 1)
         assert row["statistic"] == pytest.approx(((table - expected) ** 2 / expected).sum(), rel=1e-9)
         assert row["min_expected"] == pytest.approx(expected.min(), rel=1e-12)
+
+
+def royston_p(w: float, n: int) -> float:
+    """Royston's (1995) normal approximation of Shapiro-Wilk p for n of 12 or more."""
+    ln = math.log(n)
+    mu = 0.0038915 * ln ** 3 - 0.083751 * ln ** 2 - 0.31082 * ln - 1.5861
+    sigma = math.exp(0.0030302 * ln ** 2 - 0.082676 * ln - 0.4803)
+    return upper_normal((math.log(1 - w) - mu) / sigma)
+
+
+def test_normality_screen_of_pre_and_post(spark, smallest, change):
+    got = effects.normality_screen(spark, smallest).toPandas()
+    assert set(got["time"]) == {"pre", "post"}
+    checked = 0
+    for r in got.itertuples():
+        x = change[(change.outcome == r.outcome) & (change.arm == r.arm)][r.time].to_numpy(float)
+        assert r.n == len(x)
+        if len(x) >= 12 and np.ptp(x) > 0:
+            w = royston_w(x)
+            assert r.w == pytest.approx(w, rel=1e-6)
+            assert r.p == pytest.approx(royston_p(w, len(x)), rel=1e-5, abs=1e-12)
+            checked += 1
+    assert checked > 0
+
+
+def test_summary_cells_show_the_summary(spark, smallest):
+    from trialworks.plans import demographics
+    summary = summaries.outcome_summary(spark, smallest).toPandas()
+    table = demographics.format_summary_table(spark, smallest).toPandas().set_index("outcome")
+    for r in summary.itertuples():
+        assert table.loc[r.outcome, f"{r.time}_{r.arm}"] == f"{r.median:.1f} ({r.q1:.1f} - {r.q3:.1f})"
