@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from trialworks.operators.relational import BoundedField, top_per_group, top_per_group_bounded
@@ -67,3 +69,10 @@ def test_salted_join_equals_plain_join(spark):
                 return sorted((tuple(r) for r in df.select(cols).collect()),
                               key=lambda r: tuple((v is None, str(v)) for v in r))
             assert rows(salted) == rows(plain), (how, on, hot_on)
+
+
+def test_bounded_top_row_fails_on_a_value_out_of_range(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 12)], "k string, v int")
+    field = BoundedField("v", F.col("v"), 0, 9)
+    with pytest.raises(Exception, match="outside its declared range"):
+        top_per_group_bounded(df, ["k"], [field]).collect()

@@ -83,7 +83,7 @@ def top_per_group_bounded(df: DataFrame, keys: Sequence[str], order: Sequence[Bo
     winner is a plain ``max``, which a hash aggregate keeps in a fixed-size buffer: partial
     aggregation runs map-side without sorting the input (a struct maximum needs a sort
     aggregate). The winner's fields are read back from the digits. Rows with a NULL field
-    are ignored."""
+    are ignored; a value outside its declared range fails the job rather than corrupt the choice."""
     fields = list(order) + list(carry)
     total = sum(f.width for f in fields)
     if total > _PACKED_DIGITS:
@@ -94,6 +94,9 @@ def top_per_group_bounded(df: DataFrame, keys: Sequence[str], order: Sequence[Bo
         value = f.expr.cast("decimal(20,0)")
         encoded = (F.lit(f.high).cast("decimal(20,0)") - value) if f.descending \
             else (value - F.lit(f.low).cast("decimal(20,0)"))
+        # A value outside its declared range would spill into the next field's digits.
+        encoded = F.when(value.between(f.low, f.high) | value.isNull(), encoded).otherwise(
+            F.raise_error(F.lit(f"{f.name} outside its declared range [{f.low}, {f.high}]")))
         packed = packed + encoded.cast(_PACKED) * F.lit(str(10 ** shift)).cast(_PACKED)
     best = df.groupBy(*keys).agg(F.max(packed.cast(_PACKED)).alias("_best"))
     digits = F.lpad(F.col("_best").cast("string"), total, "0")
