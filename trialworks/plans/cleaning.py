@@ -206,7 +206,7 @@ def most_severe_submission_with_ties(spark: SparkSession, data_dir: str) -> Data
     severity = F.col("phq") * F.lit(gad.high - gad.low + 1) + (F.col("gad") - F.lit(gad.low))
     ranked = rows.withColumn("_severity", severity.cast("long"))
     tied = top_per_group_with_ties(ranked, ["email", "wave"], ["_severity"], join=join).drop("_severity")
-    tied = tied.dropDuplicates(["submission_id"])
+    tied = tied.distinct()  # rows sharing a submission id are exact copies
     with_arm = salted_join(tied, inputs.arm_of_subject(), ["email"], "inner",
                            salt_source=["submission_id"], hot_rows=hot, counts_from=keys)
     return with_arm.select("submission_id", "email", "wave", "arm", "phq", "gad", "ucla")
@@ -252,7 +252,9 @@ def cleaning_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each cleaning stage, from raw submissions to the change table."""
     inputs = StudyInputs(spark, data_dir)
     distinct_ids = inputs.table(T.QUESTIONNAIRE, ["submission_id"]).distinct()
-    complete = complete_rows(inputs).select("submission_id", "email").dropDuplicates(["submission_id"])
+    # Rows sharing a submission id are exact copies, so a distinct over (id, e-mail) keeps one
+    # per submission with both as hash keys (no first-value buffer, which would need a sort).
+    complete = complete_rows(inputs).select("submission_id", "email").distinct()
     per_subject = complete.groupBy("email").agg(F.count(F.lit(1)).alias("n"))
     complete_with_arm = per_subject.join(inputs.arm_of_subject(), "email").agg(F.sum("n"))
     top = best_per_wave(inputs).join(inputs.arm_of_subject(), "email")
