@@ -304,7 +304,8 @@ def assessment_wide_by_wave(spark: SparkSession, data_dir: str, waves: tuple[int
     a = assessments_table(spark, data_dir)
     cols = [F.max(F.when(F.col("wave") == w, F.col(name))).cast("int").alias(f"{name}_w{w}")
             for _, name in OUTCOMES for w in waves]
-    return a.groupBy("email").agg(F.max("arm").alias("arm"), *cols)
+    # The arm is fixed per subject: a grouping key, so the aggregate hashes.
+    return a.groupBy("email", "arm").agg(*cols)
 
 
 def pre_post_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,8 +314,7 @@ def pre_post_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     prefixes = {"PHQ-9": "phq9", "GAD-7": "gad7", "UCLA-3": "ucla3"}
     cols = [F.max(F.when(F.col("outcome") == label, F.col(part))).cast("int").alias(f"{prefix}_{part}")
             for label, prefix in prefixes.items() for part in ("pre", "post", "delta")]
-    return c.groupBy("email").agg(F.max("arm").alias("arm"),
-                                  F.max("last_wave").cast("int").alias("last_wave"), *cols)
+    return c.groupBy("email", "arm").agg(F.max("last_wave").cast("int").alias("last_wave"), *cols)
 
 
 def retention_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
