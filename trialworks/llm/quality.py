@@ -158,7 +158,7 @@ def fit_quality(docs: DataFrame, labelled: DataFrame, text: str = "text", label:
     rows = chosen.orderBy(F.xxhash64(doc_id)).select(F.col(label).cast("int").alias("label"), code_units(F.col(text)).alias("units")) \
         .mapInArrow(pool, "label int, pooled binary").toArrow()
     y = rows["label"].to_numpy()
-    x = np.array([np.frombuffer(p, np.float32) for p in rows["pooled"].to_pylist()]).reshape(len(y), -1)
+    x = np.array([np.frombuffer(p, np.float32) for p in rows["pooled"].to_pylist()]).reshape(len(y), POOLED)
     if len(np.unique(y)) < 2:
         return QualityModel(vectors, np.zeros(POOLED), np.ones(POOLED), (np.zeros((POOLED, 1)), np.zeros(1), np.zeros(1), 0.0), 1.0)
     aside = np.arange(len(y)) % 5 == 4
