@@ -63,10 +63,10 @@ class PairTable:
         return out
 
 
-def merge_pieces(ids: np.ndarray, lengths: np.ndarray, table: PairTable) -> list[np.ndarray]:
-    """Token ids of each row of ``ids``, a padded matrix whose rows hold ``lengths`` byte tokens."""
+def merge_pieces(ids: np.ndarray, lengths: np.ndarray, table: PairTable) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all rows of ``ids`` end to end, and how many each has; the padded rows hold ``lengths`` byte tokens."""
     n, width = ids.shape
-    done: list[np.ndarray] = [np.empty(0, np.int32)] * n
+    done, counted = np.zeros((n, width), np.int32), np.zeros((n, width), bool)
     ids, live, row = ids.copy(), np.arange(width) < lengths[:, None], np.arange(n)
     after, before = np.tile(np.arange(1, width + 1), (n, 1)), np.tile(np.arange(-1, width - 1), (n, 1))
     ranks = np.full((n, width), _NONE, np.int32)
@@ -80,8 +80,7 @@ def merge_pieces(ids: np.ndarray, lengths: np.ndarray, table: PairTable) -> list
         low = ranks[every, at]
         stop = low == _NONE
         if stop.any():
-            for i in np.flatnonzero(stop):
-                done[row[i]] = ids[i][live[i]]
+            done[row[stop], :ids.shape[1]], counted[row[stop], :ids.shape[1]] = ids[stop], live[stop]
             ids, live, row, after, before, ranks, at, low = (x[~stop] for x in (ids, live, row, after, before, ranks, at, low))
             every = np.arange(len(row))
             if not len(row):
@@ -104,7 +103,7 @@ def merge_pieces(ids: np.ndarray, lengths: np.ndarray, table: PairTable) -> list
             ids, ranks, live = (np.take_along_axis(x, order, 1) for x in (ids, ranks, live))
             after, before = np.tile(np.arange(1, most + 1), (len(row), 1)), np.tile(np.arange(-1, most - 1), (len(row), 1))
             merged = 0
-    return done
+    return done[counted], counted.sum(1)
 
 
 @dataclass
@@ -127,31 +126,32 @@ class BytePairs:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces not met before; a piece that is a token is that token."""
-        codes: list[np.ndarray | None] = [None] * len(pieces)
-        split = []
-        for i, piece in enumerate(pieces):
-            raw = piece.encode()
-            if (whole := self.ranks.get(raw)) is not None:
-                codes[i] = np.array([whole], np.int32)
-            else:
-                split.append((len(raw), i, raw))
-        split.sort(key=lambda x: x[0])
-        start = 0
+        raw = [piece.encode() for piece in pieces]
+        whole = np.fromiter((self.ranks.get(r, -1) for r in raw), np.int64, len(raw))
+        sizes = np.ones(len(raw), np.int64)
+        split = np.flatnonzero(whole < 0)
+        widths = np.fromiter((len(raw[i]) for i in split), np.int64, len(split))
+        split, widths = split[order := np.argsort(widths, kind="stable")], widths[order]
+        coded, start = [], 0
         while start < len(split):
             # A matrix holds pieces of up to a quarter more bytes than its shortest, within a bounded number of cells.
-            end, most = start + 1, split[start][0] * 5 // 4 + 1
-            while end < len(split) and split[end][0] <= most and (end - start + 1) * split[end][0] <= _CELLS:
-                end += 1
-            part = split[start:end]
-            lengths = np.array([x[0] for x in part])
+            end = int(np.searchsorted(widths, widths[start] * 5 // 4 + 1, "right"))
+            end = max(start + 1, min(end, start + _CELLS // int(widths[end - 1])))
+            part, lengths = split[start:end], widths[start:end]
             ids = np.zeros((len(part), lengths[-1]), np.int32)
-            ids[np.arange(lengths[-1]) < lengths[:, None]] = self.of_byte[np.frombuffer(b"".join(x[2] for x in part), np.uint8)]
-            for (_, i, _), tokens in zip(part, merge_pieces(ids, lengths, self.table)):
-                codes[i] = tokens
+            ids[np.arange(lengths[-1]) < lengths[:, None]] = self.of_byte[np.frombuffer(b"".join([raw[i] for i in part]), np.uint8)]
+            tokens, sizes[part] = merge_pieces(ids, lengths, self.table)
+            coded.append((part, tokens))
             start = end
+        ends = np.cumsum(sizes)
+        flat = np.zeros(ends[-1], np.int32)
+        flat[ends[whole >= 0] - 1] = whole[whole >= 0]
+        for part, tokens in coded:
+            count = sizes[part]
+            flat[np.repeat(ends[part] - np.cumsum(count), count) + np.arange(len(tokens))] = tokens
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.ids = np.concatenate([self.ids, *codes])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(c) for c in codes])])
+        self.ids = np.concatenate([self.ids, flat])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and where each text's ids start, with the end of the last."""
@@ -233,7 +233,7 @@ def decode_tokens(spark: SparkSession, ids: Column | str, vocabulary: BytePairs)
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        ids, ends = lists.flatten().to_numpy().tolist(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+        ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
         decode_ids = coder().decode
-        return pa.array([decode_ids(ids[a:b]) for a, b in zip(np.r_[0, ends[:-1]].astype(int), ends)], pa.binary())
+        return pa.array([decode_ids(ids[a:b].tolist()) for a, b in zip(np.r_[0, ends[:-1]].astype(int), ends)], pa.binary())
     return decode(F.col(ids) if isinstance(ids, str) else ids)
