@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trialworks.operators import stat_tests as S
 from trialworks.functions import distributions as D
+from trialworks.plans.effects import rank_sum_effects, welch_vs_control
 
 # Student's sleep data, treated as two unpaired samples.
 X = [0.7, -1.6, -0.2, -1.2, -0.1, 3.4, 3.7, 0.8, 0.0, 2.0]
@@ -138,3 +139,17 @@ def test_tail_functions():
     assert D.t_upper(0.0, 7.3) == pytest.approx(0.5)
     assert D.chi2_upper(0.771429, 2) == pytest.approx(math.exp(-0.771429 / 2), rel=1e-12)
     assert D.normal_upper(1.959963984540054) == pytest.approx(0.025, rel=1e-12)
+
+
+def test_equal_p_values_get_equal_adjusted_values(spark):
+    df = spark.createDataFrame([("a", 0.03), ("b", 0.03), ("c", 0.2), ("d", None)], "test string, p double")
+    adjusted = {r.test: r.p_adj for r in S.benjamini_hochberg(df, []).collect()}
+    assert adjusted["a"] == adjusted["b"] == pytest.approx(0.045)
+    assert adjusted["c"] == pytest.approx(0.2) and adjusted["d"] is None
+
+
+def test_effects_keep_rows_without_a_control_or_without_variance(spark):
+    rows = [("PHQ", "App", v) for v in (1, 2, 4)] + [("UCLA", "App", v) for v in (1, 3, 4)] + [("UCLA", "WL", 2)] * 3
+    change = spark.createDataFrame(rows, "outcome string, arm string, delta int")
+    assert {(r.outcome, r.statistic, r.p) for r in welch_vs_control(change, "WL").collect()} == {("PHQ", None, None), ("UCLA", None, None)}
+    assert {(r.outcome, r.statistic, r.p) for r in rank_sum_effects(change, "WL").collect()} == {("PHQ", None, None), ("UCLA", None, None)}

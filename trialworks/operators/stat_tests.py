@@ -168,14 +168,16 @@ def chi_square_independence(counts: DataFrame, keys: Sequence[str], row: str, co
 
 def benjamini_hochberg(df: DataFrame, family: Sequence[str], p: str = "p", out: str = "p_adj",
                        family_size: int | None = None) -> DataFrame:
-    """Benjamini-Hochberg adjustment within each family of result rows; NULL p stays NULL."""
+    """Benjamini-Hochberg adjustment within each family of result rows; NULL p stays NULL.
+
+    Both windows range over values, so equal p-values share their rank and their result."""
     fam = list(family)
     part = Window.partitionBy(*fam) if fam else Window.partitionBy(F.lit(0))
     order = part.orderBy(F.col(p).asc_nulls_last())
     m = F.lit(family_size) if family_size is not None else F.count(p).over(part)
-    ranked = df.withColumn("_rank", F.row_number().over(order)).withColumn("_m", m)
+    ranked = df.withColumn("_rank", F.count(p).over(order)).withColumn("_m", m)
     scaled = F.col("_m") * F.col(p) / F.col("_rank")
-    desc = part.orderBy(F.col(p).desc_nulls_first()).rowsBetween(*RUNNING)
+    desc = part.orderBy(F.col(p).desc_nulls_first())
     adjusted = ranked.withColumn(out, F.when(F.col(p).isNotNull(), F.least(F.lit(1.0), F.min(scaled).over(desc))))
     return adjusted.drop("_rank", "_m")
 

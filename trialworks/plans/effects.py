@@ -28,13 +28,13 @@ EFFECT_COLUMNS = ["outcome", "arm", "method", "statistic", "df", "p", "p_adj"]
 
 def welch_vs_control(change: DataFrame, control: str, value: str = "delta",
                      alternative: str = "greater", require_variance: bool = True) -> DataFrame:
-    """Welch test of the control (x) against every other arm (y) per outcome."""
+    """Welch test of the control (x) against every other arm (y) per outcome; NULL where the control has no values."""
     m = moments(change, ["outcome", "arm"], value)
     x = m.filter(F.col("arm") == control).select(
         "outcome", F.col("n").alias("nx"), F.col("mean").alias("mx"), F.col("var").alias("vx"))
     y = m.filter(F.col("arm") != control).select(
         "outcome", "arm", F.col("n").alias("ny"), F.col("mean").alias("my"), F.col("var").alias("vy"))
-    both = x.join(y, "outcome")
+    both = y.join(x, "outcome", "left")
     t, dfree = welch_statistic(F.col("mx"), F.col("vx"), F.col("nx"), F.col("my"), F.col("vy"), F.col("ny"),
                                require_both_variances=require_variance)
     both = both.select("outcome", "arm", t.alias("statistic"), dfree.alias("df"))
@@ -45,6 +45,19 @@ def rank_sum_rows(change: DataFrame, control: str, value: str = "delta") -> Data
     return rank_sum_vs_reference(change, ["outcome"], "arm", value, control, "greater")
 
 
+def rank_sum_effects(change: DataFrame, control: str, value: str = "delta") -> DataFrame:
+    """Rank-sum rows in the layout of the effect tables, one for every outcome and arm but the control.
+
+    A sample that is missing, has under two values or does not vary gives NULL statistic and p."""
+    m = moments(change, ["outcome", "arm"], value).withColumn("varies", (F.col("n") >= 2) & (F.col("var") > 0))
+    arms = m.filter(F.col("arm") != control).select("outcome", "arm", "varies")
+    against = m.filter(F.col("arm") == control).select("outcome", F.col("varies").alias("control_varies"))
+    tested = F.col("varies") & F.col("control_varies")
+    return arms.join(against, "outcome", "left").join(rank_sum_rows(change, control, value), ["outcome", "arm"], "left").select(
+        "outcome", "arm", F.lit("rank-sum").alias("method"), F.when(tested, F.col("w")).alias("statistic"),
+        F.lit(None).cast("double").alias("df"), F.when(tested, F.col("p")).alias("p"))
+
+
 def _is_override(overrides: Sequence[tuple[str, str]]):
     cond = F.lit(False)
     for outcome, arm in overrides:
@@ -58,9 +71,7 @@ def treatment_effects_from(change: DataFrame, settings: StudySettings = DEFAULT_
     control = settings.control_arm
     welch = welch_vs_control(change, control).filter(~_is_override(overrides)) \
         .select("outcome", "arm", F.lit("Welch").alias("method"), "statistic", "df", "p")
-    ranks = rank_sum_rows(change, control).filter(_is_override(overrides)).select(
-        "outcome", "arm", F.lit("rank-sum").alias("method"), F.col("w").alias("statistic"),
-        F.lit(None).cast("double").alias("df"), "p")
+    ranks = rank_sum_effects(change, control).filter(_is_override(overrides))
     return benjamini_hochberg(welch.unionByName(ranks), ["outcome"]).select(*EFFECT_COLUMNS)
 
 
@@ -75,9 +86,7 @@ def fdr_adjusted_test_family(spark: SparkSession, data_dir: str) -> DataFrame:
     control = DEFAULT_SETTINGS.control_arm
     welch = welch_vs_control(change, control).select(
         "outcome", "arm", F.lit("Welch").alias("method"), "statistic", "df", "p")
-    ranks = rank_sum_rows(change, control).select(
-        "outcome", "arm", F.lit("rank-sum").alias("method"), F.col("w").alias("statistic"),
-        F.lit(None).cast("double").alias("df"), "p")
+    ranks = rank_sum_effects(change, control)
     return benjamini_hochberg(welch.unionByName(ranks), []).select(
         "outcome", "arm", "method", "statistic", "df", "p", "p_adj")
 
