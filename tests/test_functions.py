@@ -2,7 +2,8 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.recode import code_to_string, if_else, level_order, recode_values, sentinel_to_null
 from trialworks.functions.scoring import GAD7, PHQ9, UCLA3, all_periods_active, row_sum_skip_nulls, score_scale
-from trialworks.functions.text import clean_name, clean_name_py, normalize_email, parse_number, replace_first
+from trialworks.functions.text import (clean_name, clean_name_py, normalize_email, parse_number, replace_first, unique_names,
+                                       unique_names_in_order)
 
 
 def test_normalize_email(spark):
@@ -54,3 +55,11 @@ def test_recoding_helpers(spark):
 def test_parse_number(spark):
     df = spark.createDataFrame([("T3_WL",), ("neq_07",), ("none",)], "s string")
     assert [r[0] for r in df.select(parse_number("s")).collect()] == [3.0, 7.0, None]
+
+
+def test_cleaned_names_are_unique_and_without_accents(spark):
+    names = ["x", "x_2", "x", "x", "y"]
+    want = ["x", "x_2", "x_3", "x_4", "y"]
+    assert unique_names(names) == want
+    assert spark.createDataFrame([(names,)], "n array<string>").select(unique_names_in_order(F.col("n"))).first()[0] == want
+    assert spark.createDataFrame([("Tiếng Việt",)], "h string").select(clean_name("h")).first()[0] == clean_name_py("Tiếng Việt") == "tieng_viet"

@@ -45,9 +45,9 @@ def title_case(col: Column | str) -> Column:
 
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
-    """Latin letters with diacritics (U+00C0 to U+024F) and the base letter each decomposes to."""
+    """Every letter with diacritics and the ASCII letter it decomposes to."""
     source, target = [], []
-    for code in range(0xC0, 0x250):
+    for code in range(0xC0, 0x10000):
         char = chr(code)
         base = unicodedata.normalize("NFD", char)[0]
         if base != char and base.isascii() and base.isalpha():
@@ -105,10 +105,21 @@ def clean_name_py(name: str) -> str:
 
 
 def unique_names(names: list[str]) -> list[str]:
-    """Suffix repeated names ``_2``, ``_3`` in order of appearance."""
-    seen: dict[str, int] = {}
-    result = []
+    """Give a name that is taken the first free suffix of ``_2``, ``_3`` and so on; suffixed names are taken too."""
+    result: dict[str, None] = {}
     for name in names:
-        seen[name] = seen.get(name, 0) + 1
-        result.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
-    return result
+        free, k = name, 1
+        while free in result:
+            k += 1
+            free = f"{name}_{k}"
+        result[free] = None
+    return list(result)
+
+
+def unique_names_in_order(names: Column) -> Column:
+    """The rule of ``unique_names`` for an array column."""
+    def add(taken: Column, name: Column) -> Column:
+        suffixed = F.transform(F.sequence(F.lit(2), F.size(taken) + 2), lambda k: F.concat(name, F.lit("_"), k.cast("string")))
+        free = F.filter(F.concat(F.array(name), suffixed), lambda n: ~F.array_contains(taken, n))
+        return F.concat(taken, F.array(F.element_at(free, 1)))
+    return F.aggregate(names, F.array().cast("array<string>"), add)

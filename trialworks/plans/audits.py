@@ -7,10 +7,10 @@ by a large share of rows is still combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.functions.text import clean_name, normalize_email
+from trialworks.functions.text import clean_name, normalize_email, unique_names_in_order
 from trialworks.plans.study import StudyInputs
 from trialworks.sources import tables as T
 
@@ -47,8 +47,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_days: float = 7
     ``late_days`` and the largest delay in days."""
     inputs = StudyInputs(spark, data_dir)
     subs = inputs.table(T.QUESTIONNAIRE, ["submission_id", "source_file", "submitted_at", "received_at"]).distinct()
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp"))
-             - F.unix_micros(F.col("submitted_at").cast("timestamp"))) / 1e6
+    # Subtracting the stored times themselves keeps the session's time zone out of the delay.
+    delay = (F.col("received_at") - F.col("submitted_at")).cast("interval second").cast("decimal(18,6)").cast("double")
     agg = subs.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_submissions"),
         F.count_if(F.col("submitted_at").isNull()).alias("n_no_time"),
@@ -102,10 +102,8 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique ASCII snake_case column names from the raw sheet headers, per source file."""
     headers = StudyInputs(spark, data_dir).table(T.HEADERS, ["source_file", "position", "raw_header"])
     headers = headers.dropDuplicates(["source_file", "position"])
-    named = headers.withColumn("_base", clean_name("raw_header"))
-    occurrence = F.row_number().over(Window.partitionBy("source_file", "_base").orderBy("position"))
-    named = named.withColumn("_k", occurrence)
-    return named.select("source_file", "position", "raw_header",
-                        F.when(F.col("_k") == 1, F.col("_base"))
-                        .otherwise(F.concat(F.col("_base"), F.lit("_"), F.col("_k").cast("string")))
-                        .alias("clean_name"))
+    sheet = F.sort_array(F.collect_list(F.struct("position", "raw_header", clean_name("raw_header").alias("base"))))
+    files = headers.groupBy("source_file").agg(sheet.alias("sheet"))
+    files = files.withColumn("clean_name", unique_names_in_order(F.col("sheet.base")))
+    named = files.select("source_file", F.explode(F.arrays_zip("sheet", "clean_name")).alias("h"))
+    return named.select("source_file", "h.sheet.position", "h.sheet.raw_header", "h.clean_name")
