@@ -17,8 +17,11 @@ def read_csv_export(spark: SparkSession, path: str, missing: Sequence[str] = MIS
     """Every column read as text, tokens in ``missing`` turned into NULL (Spark's ``nullValue``
     takes a single token), headers cleaned to unique snake_case, then each column cast to the
     narrowest of long, double or string that holds all its values."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    names = unique_names([clean_name_py(c) for c in raw.columns])
+    # Fields may hold doubled quotes and line breaks; the header is read as a row, since repeated names would be renamed.
+    lossless = spark.read.option("inferSchema", False).option("multiLine", True).option("quote", '"').option("escape", '"')
+    header = lossless.option("header", False).csv(path).first()
+    raw = lossless.option("header", True).csv(path)
+    names = unique_names([clean_name_py(c or "") for c in header])
     tokens = list(missing)
     cleaned = raw.select(*[F.when(~F.trim(F.col(f"`{c}`")).isin(tokens), F.col(f"`{c}`")).alias(n)
                            for c, n in zip(raw.columns, names)])

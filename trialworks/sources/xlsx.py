@@ -34,6 +34,7 @@ from trialworks.functions.text import clean_name_py, unique_names
 from trialworks.session import store_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[unique_names.__module__])
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -74,13 +75,20 @@ def decode_workbook(content: bytes, header_only: bool = False) -> Iterator[tuple
             root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in root.findall("m:si", _NS)]
         with book.open(_first_sheet_path(book)) as sheet:
-            for _, node in ElementTree.iterparse(sheet):
-                if node.tag != f"{{{_NS['m']}}}c":
+            row = column = 0
+            for event, node in ElementTree.iterparse(sheet, ("start", "end")):
+                if event == "start":
+                    if node.tag == f"{{{_NS['m']}}}row":
+                        row, column = int(node.get("r", row + 1)), 0
                     continue
-                match = _CELL_REF.match(node.get("r", ""))
-                if not match:
+                if node.tag != f"{{{_NS['m']}}}c":
                     continue
-                if header_only and int(match.group(2)) > 1:
+                # A cell without a reference follows the one before it.
+                if match := _CELL_REF.match(node.get("r", "")):
+                    row, column = int(match.group(2)), _column_number(match.group(1))
+                else:
+                    column += 1
+                if header_only and row > 1:
                     return
                 kind = node.get("t", "n")
                 value_node = node.find("m:v", _NS)
@@ -96,7 +104,7 @@ def decode_workbook(content: bytes, header_only: bool = False) -> Iterator[tuple
                     value = value_node.text
                 node.clear()
                 if value is not None and value.strip() != "":
-                    yield int(match.group(2)), _column_number(match.group(1)), value.strip()
+                    yield row, column, value.strip()
 
 
 def _header_names(cells: list[tuple[int, int, str]]) -> dict[int, str]:
@@ -146,11 +154,14 @@ def _wide_rows(names: list[str]):
 
 
 def _narrowest_type(df: DataFrame, columns: list[str]) -> dict[str, str]:
-    """long, double or string per column: the narrowest type every non-empty value parses as."""
+    """long, double or string per column: the narrowest type that holds every non-empty value.
+
+    Codes written with leading zeros are text."""
     checks = []
     for c in columns:
-        checks += [F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("long").isNull()).alias(f"{c}__l"),
-                   F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()).alias(f"{c}__d")]
+        code = F.col(c).rlike(r"^\s*[+-]?0[0-9]")
+        checks += [F.count_if(F.col(c).isNotNull() & (code | F.col(c).try_cast("long").isNull())).alias(f"{c}__l"),
+                   F.count_if(F.col(c).isNotNull() & (code | F.col(c).try_cast("double").isNull())).alias(f"{c}__d")]
     row = df.agg(*checks).first()
     return {c: "long" if row[f"{c}__l"] == 0 else "double" if row[f"{c}__d"] == 0 else "string"
             for c in columns}
