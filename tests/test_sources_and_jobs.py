@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from trialworks.compare import rows_of
 from trialworks.plans import cleaning, effects, incremental, pipeline
 from trialworks.sources.csv import read_csv_export
+from trialworks.sources.store import TableStore
 from trialworks.sources.xlsx import read_workbooks
 from trialworks.streaming.wave_completion import SOURCE_SCHEMA, run_wave_completion, wave_completion_counts
 
@@ -85,7 +86,7 @@ def test_incremental_equals_full_rebuild_and_is_idempotent(spark, smallest, tmp_
     cols = list(full.columns)
     assert rows_of(once, cols, 9) == rows_of(full, cols, 9)
     assert rows_of(twice, cols, 9) == rows_of(full, cols, 9)
-    version = spark.read.text(f"{store}/CURRENT").first()[0]
+    version = incremental._read_pointer(spark, store)
     stored = spark.read.parquet(f"{store}/v{version}/assessments").toPandas()
     rebuilt = cleaning.assessments_table(spark, smallest).toPandas()
     assess_cols = ["email", "wave", "arm", "submission_id", "phq", "gad", "ucla"]
@@ -116,3 +117,18 @@ def test_export_report_keeps_order_and_values(spark, tmp_path):
                         .csv(os.path.join(path, name)).collect()]
     assert ordered == sorted(rows, key=lambda r: (r[0], r[1], r[2]))
     assert back.count() == len(rows)
+
+
+def test_csv_fields_survive_quotes_line_breaks_and_repeated_headers(spark, tmp_path):
+    # Made-up export rows with the characters that break careless readers.
+    (tmp_path / "export.csv").write_text('x,x 2,X,code\n1,"say ""hi"", then",a,0051\n2,"two\nlines",b,0052\n')
+    rows = read_csv_export(spark, str(tmp_path / "export.csv")).orderBy("x").collect()
+    assert [tuple(r) for r in rows] == [(1, 'say "hi", then', "a", "0051"), (2, "two\nlines", "b", "0052")]
+    assert rows[0].__fields__ == ["x", "x_2", "x_3", "code"]
+
+
+def test_a_rebuilt_table_leaves_earlier_frames_readable(spark, tmp_path):
+    store = TableStore(spark, "scope", str(tmp_path))
+    first = store.write(spark.range(3).toDF("n"), "numbers")
+    second = store.write(spark.range(5).toDF("n"), "numbers")
+    assert (first.count(), second.count(), store.read("numbers").count()) == (3, 5, 5)

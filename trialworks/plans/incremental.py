@@ -26,7 +26,7 @@ from trialworks.operators.relational import filter_group_size
 from trialworks.plans.cleaning import birth_year_keys, change_frame, most_severe
 from trialworks.plans.study import DEFAULT_SETTINGS, StudyInputs, StudySettings
 from trialworks.sources import tables as T
-from trialworks.sources.store import path_exists
+from trialworks.sources.store import hadoop_path
 
 BEST_COLUMNS = ["email", "wave", "submission_id", "phq", "gad", "ucla"]
 # Received-at cut-off that splits the rows already processed from the increment
@@ -35,25 +35,16 @@ DEFAULT_CUTOFF = "2023-10-01 00:00:00"
 
 
 def _read_pointer(spark: SparkSession, store_dir: str) -> int | None:
-    path = f"{store_dir}/CURRENT"
-    if not path_exists(spark, path):
-        return None
-    return int(spark.read.text(path).first()[0])
+    """The newest published version: the highest number among the markers."""
+    fs, folder = hadoop_path(spark, store_dir)
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "CURRENT.v*"))
+    return max((int(f.getPath().getName().removeprefix("CURRENT.v")) for f in found or []), default=None)
 
 
 def _write_pointer(spark: SparkSession, store_dir: str, version: int) -> None:
-    """Publish ``version``: write the pointer to a new file, then rename it over ``CURRENT``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(f"{store_dir}/CURRENT")
-    staging = jvm.org.apache.hadoop.fs.Path(f"{store_dir}/CURRENT.v{version}")
-    fs = target.getFileSystem(conf)
-    out = fs.create(staging, True)
-    out.write(bytearray(str(version).encode()))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(staging, target)
+    """Publish ``version`` by an empty marker of its own; nothing is replaced, so a stop at any point loses nothing."""
+    fs, marker = hadoop_path(spark, f"{store_dir}/CURRENT.v{version}")
+    fs.create(marker, True).close()
 
 
 def best_of(rows: DataFrame) -> DataFrame:

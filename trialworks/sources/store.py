@@ -2,15 +2,16 @@
 
 A store scope is a fingerprint of the input tables (path, size, modification
 time) and of this package's code, so a changed input or a new release never
-reads a stale table. Writes replace the whole table (``overwrite``); Spark's
-commit protocol only publishes a table once its ``_SUCCESS`` marker exists,
-so a job stopped half-way is simply written again on the next run.
+reads a stale table. Every write makes a new version in a folder of its own;
+Spark's commit protocol publishes it by its ``_SUCCESS`` marker, and readers
+take the newest complete version.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +36,19 @@ def _code_version() -> str:
 CODE_VERSION = _code_version()
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def path_signature(spark: SparkSession, path: str) -> str:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return f"{path}:missing"
     status = fs.getFileStatus(hpath)
@@ -75,18 +76,27 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{self.scope}/{name}"
 
+    def _newest(self, name: str) -> str | None:
+        """Folder of the table's newest complete version."""
+        fs, folder = hadoop_path(self.spark, self.path(name))
+        done = fs.globStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "v*/_SUCCESS"))
+        return max((str(f.getPath().getParent()) for f in done or []), default=None)
+
     def complete(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return self._newest(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self._newest(name))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table with ``df`` and return the written table read back."""
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as the table's newest version and return the written table read back.
+
+        Older versions stay, so frames that still read them go on working; a stop during the write leaves the
+        version before it in place. Old versions may be removed by age once no job reads them."""
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(f"{self.path(name)}/v{time.time_ns():020d}")
         return self.read(name)
 
     def get_or_build(self, name: str, build: Callable[[], DataFrame],
