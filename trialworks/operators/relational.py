@@ -176,15 +176,21 @@ def pivot_longer(df: DataFrame, ids: Sequence[str], cols: Sequence[str], names_t
     return long
 
 
+def _only_value(cell: Column) -> Column:
+    return F.when(F.count(cell) > 1, F.raise_error(F.lit("several values for one cell"))).otherwise(F.max(cell))
+
+
 def pivot_wider(df: DataFrame, ids: Sequence[str], names_from: str, values_from: Iterable[str],
                 values: Sequence[object], template: str = "{value}_{name}",
-                agg: Callable[[str], Column] = F.first) -> DataFrame:
+                agg: Callable[[Column], Column] | None = None) -> DataFrame:
     """Name/value rows to columns for the declared ``values``; no data-driven value discovery.
 
+    Without an ``agg`` a cell takes its only value, and two values for one cell are an error.
+
     Each output column is ``template.format(name=<value>, value=<values_from column>)``."""
     out = []
     for v in values:
         for col in values_from:
-            out.append(agg(F.when(F.col(names_from) == F.lit(v), F.col(col))).alias(
+            out.append((agg or _only_value)(F.when(F.col(names_from) == F.lit(v), F.col(col))).alias(
                 template.format(name=v, value=col)))
     return df.groupBy(*ids).agg(*out)

@@ -87,7 +87,7 @@ def _report(spark: SparkSession, data_dir: str, df: DataFrame, name: str, order:
     """Write the report table sorted by ``order`` into the table store and return it."""
     inputs = StudyInputs(spark, data_dir)
     store: TableStore = inputs.store([T.QUESTIONNAIRE, T.MANIFEST, T.ARMS, T.DEMOGRAPHICS])
-    return store.write(df.orderBy(*order), name)
+    return store.write(df.orderBy(*[F.col(c).asc_nulls_last() for c in order]), name)
 
 
 def adverse_effect_frequency_frame(spark: SparkSession, data_dir: str) -> DataFrame:

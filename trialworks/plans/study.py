@@ -17,16 +17,12 @@ from trialworks.functions.scoring import INSTRUMENTS, score_scale
 from trialworks.functions.text import normalize_email
 from trialworks.operators.skew import DEFAULT_HOT_ROWS
 from trialworks.sources import tables as T
-from trialworks.sources.store import TableStore, input_scope, path_signature
+from trialworks.sources.store import TableStore, input_scope
 
 # Raw arm codes of the assignment sheet and the arm each stands for; codes
 # match exactly, case and spaces counting.
 ARM_CODES = (("gcbt", "GCBT"), ("app", "App"), ("waiting_list", "WL"))
 
-# The wave manifest has one row per questionnaire file of the study design;
-# it is broadcast only after checking it stays below this many rows.
-MAX_MANIFEST_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class StudySettings:
@@ -47,22 +43,6 @@ ITEM_COLUMNS = [c for inst in INSTRUMENTS for c in inst.items]
 NEQ_ITEMS = list(range(1, 21))
 
 
-_CHECKED_SIZES: set[tuple[str, int]] = set()
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str, signature: str | None = None) -> DataFrame:
-    """Broadcast ``df`` after checking it has at most ``max_rows`` rows.
-
-    With a ``signature`` of the input (path, size and time) the check runs once per input."""
-    key = (signature, max_rows) if signature else None
-    if key is None or key not in _CHECKED_SIZES:
-        if df.limit(max_rows + 1).count() > max_rows:
-            raise ValueError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
-        if key is not None:
-            _CHECKED_SIZES.add(key)
-    return F.broadcast(df)
-
-
 class StudyInputs:
     """The raw tables of one data folder, read lazily with only the needed columns."""
 
@@ -80,11 +60,9 @@ class StudyInputs:
         return TableStore(self.spark, scope)
 
     def manifest(self) -> DataFrame:
-        """Wave manifest, size-checked and marked for broadcast."""
+        """Wave manifest; Spark broadcasts it by its size."""
         if self._manifest is None:
-            m = self.table(T.MANIFEST, ["source_file", "label", "wave", "week", "waiting_list_form"])
-            signature = path_signature(self.spark, T.table_path(self.data_dir, T.MANIFEST))
-            self._manifest = bounded_broadcast(m, MAX_MANIFEST_ROWS, "wave_manifest", signature)
+            self._manifest = self.table(T.MANIFEST, ["source_file", "label", "wave", "week", "waiting_list_form"])
         return self._manifest
 
     def responses(self, columns: list[str]) -> DataFrame:

@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def export_report(df: DataFrame, path: str, order: Sequence[str | Column], header: bool = True) -> str:
-    """Write ``df`` sorted by ``order`` as CSV under ``path`` (which must not exist) and return the path."""
-    df.orderBy(*order).write.option("header", header).csv(path)
+    """Write ``df`` sorted by ``order``, missing values last, as CSV under ``path`` (which must not exist) and return the path."""
+    last = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
+    df.orderBy(*last).write.option("header", header).csv(path)
     return path

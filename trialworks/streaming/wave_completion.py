@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from trialworks.functions.scoring import INSTRUMENTS, score_scale
 from trialworks.functions.text import normalize_email
-from trialworks.plans.study import ITEM_COLUMNS, MAX_MANIFEST_ROWS, bounded_broadcast
+from trialworks.plans.study import ITEM_COLUMNS
 
 SOURCE_SCHEMA = T.StructType(
     [T.StructField("submission_id", T.LongType()), T.StructField("source_file", T.StringType()),
@@ -37,7 +37,7 @@ def completed_pairs(stream: DataFrame, manifest: DataFrame) -> DataFrame:
         *[score_scale(inst).alias(inst.name) for inst in INSTRUMENTS])
     complete = scored.filter(F.col("email").isNotNull() & F.col("phq").isNotNull()
                              & F.col("gad").isNotNull() & F.col("ucla").isNotNull())
-    files = bounded_broadcast(manifest.select("source_file", "label"), MAX_MANIFEST_ROWS, "wave manifest")
+    files = manifest.select("source_file", "label")
     labelled = complete.join(files, "source_file")
     return labelled.select("label", "email").dropDuplicates(["label", "email"])
 
