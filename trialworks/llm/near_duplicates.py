@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from trialworks.llm.components import connected_components, local_roots
 from trialworks.llm.pair_cells import deal_cells, map_cells
@@ -28,6 +29,8 @@ from trialworks.llm.text_units import binary_parts, code_units
 
 #: Sets in a node that brute force compares; rows and shingles of one side of an exact comparison.
 SMALL_NODE, BLOCK_ROWS, BLOCK_SHINGLES = 128, 2048, 4_000_000
+#: Rows of four numbers that are small enough to send to every executor, about 30 MB.
+BROADCAST_ROWS = 500_000
 _COLUMNS = 4096
 
 
@@ -57,7 +60,7 @@ def _children(threshold: float):
     return children
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """Share of equal coordinates of two signatures."""
     left, right = (binary_parts(x, np.uint16)[0].reshape(-1, COORDINATES) for x in (a, b))
@@ -192,8 +195,11 @@ def similar_texts(docs: DataFrame, text: Column | str, doc_id: str, threshold: f
     members = proposed.join(sets.select("row", "copies", "n_shingles"), "row")
     sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS),
                                                         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    dealt = deal_cells(members.join(sizes, "component"), "component", "row", "blocks") \
-        .join(texts.select("row", "shingles"), "row").select("row", "cell", "side", "copies", "shingles")
+    dealt = staged(deal_cells(members.join(sizes, "component"), "component", "row", "blocks")
+                   .select("row", "cell", "side", "copies"), "cells")
+    # Few texts have near duplicates, as a rule; their row numbers then go to the shingles instead of all shingles to them.
+    few = dealt.count() <= BROADCAST_ROWS
+    dealt = texts.select("row", "shingles").join(F.broadcast(dealt) if few else dealt, "row").select("row", "cell", "side", "copies", "shingles")
     checked = staged(map_cells(dealt, _compare_exactly(threshold), "row long, n long, to long"), "links")
     joined = connected_components(checked.select(F.col("row").alias("a"), F.col("to").alias("b")))
     linked = classes.join(checked.groupBy("row").agg(F.sum("n").alias("n")), "row", "left") \
