@@ -9,7 +9,7 @@ State kept between runs, one version folder per run:
   as used by the stored tables.
 * ``assessments`` and ``pre_post_change``: the published tables.
 
-A run reads the version named by the ``CURRENT`` pointer, writes the next
+A run reads the version of the newest ``CURRENT.v`` marker, writes the next
 version and only then moves the pointer, so a run stopped at any point
 leaves the previous version in place and is simply run again. Subjects are
 recomputed when the increment changes one of their kept (subject, wave) rows
