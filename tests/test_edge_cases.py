@@ -140,4 +140,4 @@ def test_baseline_table_cells(spark, smallest):
         if r.variable not in ("n", "age") and r.level != "Unknown":
             assert all(r[a] is None or r[a].endswith("%)") for a in sizes)
         if r.variable == "cor":
-            assert r.test in ("Pearson's chi-square test", "Fisher's exact test")
+            assert r.test in ("Pearson's chi-square test", "Fisher's exact test (simulated)")

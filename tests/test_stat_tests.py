@@ -112,16 +112,35 @@ def brute_force_fisher(table):
     return total
 
 
-def test_fisher_worked_values_and_brute_force():
-    assert S.fisher_exact_p([[3, 1], [1, 3]]) == pytest.approx(0.485714, abs=1e-6)
-    assert S.fisher_exact_p([[3, 1, 0], [1, 2, 4]]) == pytest.approx(0.103030, abs=1e-6)
+def test_simulated_fisher_is_near_the_exact_p(spark):
+    assert brute_force_fisher([[3, 1], [1, 3]]) == pytest.approx(0.485714, abs=1e-6)
+    assert brute_force_fisher([[3, 1, 0], [1, 2, 4]]) == pytest.approx(0.103030, abs=1e-6)
     rng = random.Random(3)
-    for _ in range(5):
-        table = [[rng.randint(0, 4) for _ in range(3)] for _ in range(3)]
-        if min(sum(r) for r in table) == 0 or min(sum(c) for c in zip(*table)) == 0:
-            continue
-        assert S.fisher_exact_p(table) == pytest.approx(brute_force_fisher(table), abs=1e-9)
-    assert S.fisher_exact_p([[5, 0, 0]]) == 1.0
+    tables = [[[3, 1], [1, 3]], [[3, 1, 0], [1, 2, 4]], [[5, 0, 0]]]
+    tables += [[[rng.randint(0, 4) + (i == j) for i in range(3)] for j in range(3)] for _ in range(4)]
+    cells = [(k, f"r{i}", f"c{j}", n) for k, t in enumerate(tables) for i, r in enumerate(t) for j, n in enumerate(r)]
+    counts = spark.createDataFrame(cells, "k int, r string, c string, n long")
+    found = {r.k: r for r in S.fisher_simulated(counts, ["k"], "r", "c").collect()}
+    assert (found[2].p, found[2].std_error) == (1.0, 0.0)
+    for k, table in enumerate(tables):
+        assert found[k].n == sum(map(sum, table)) and found[k].n_draws == 1_000_000
+        if k != 2:
+            assert found[k].p == pytest.approx(brute_force_fisher(table), abs=0.003)
+    again = S.fisher_simulated(counts.orderBy(F.desc("n")).repartition(5), ["k"], "r", "c").collect()
+    assert {r.k: r for r in again} == found
+
+
+def test_simulated_fisher_on_a_large_table(spark):
+    """Two by two with many subjects, where the exact p is a sum over one cell."""
+    a, b, c, d = 5200, 4800, 5050, 4950
+    rows, col, n = (a + b, c + d), a + c, a + b + c + d
+    log = [math.lgamma(col + 1) - math.lgamma(x + 1) - math.lgamma(col - x + 1) + math.lgamma(n - col + 1)
+           - math.lgamma(rows[0] - x + 1) - math.lgamma(n - col - rows[0] + x + 1)
+           - math.lgamma(n + 1) + math.lgamma(rows[0] + 1) + math.lgamma(rows[1] + 1) for x in range(rows[0] + 1) if x <= col and n - col - rows[0] + x >= 0]
+    first = max(0, rows[0] - (n - col))
+    exact = sum(math.exp(v) for v in log if v <= log[a - first] + 1e-7)
+    counts = spark.createDataFrame([("x", "u", a), ("x", "v", b), ("y", "u", c), ("y", "v", d)], "r string, c string, n long")
+    assert S.fisher_simulated(counts.withColumn("k", F.lit(1)), ["k"], "r", "c").first().p == pytest.approx(exact, abs=0.003)
 
 
 def test_benjamini_hochberg(spark):

@@ -55,7 +55,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "age_summary_by_arm": demographics.age_summary_by_arm,
     "demographic_level_counts": demographics.demographic_level_counts,
     "arm_balance_chi_square": demographics.arm_balance_chi_square,
-    "arm_balance_fisher": demographics.arm_balance_fisher,
+    "arm_balance_simulated": demographics.arm_balance_simulated,
     "baseline_characteristics": demographics.baseline_characteristics,
     "format_summary_table": demographics.format_summary_table,
     "format_baseline_table": demographics.format_baseline_table,

@@ -14,6 +14,7 @@ import math
 import sys
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -279,145 +280,69 @@ def shapiro_wilk(df: DataFrame, keys: Sequence[str], value: str, max_p_n: int =
 
 # ---------------------------------------------------------------- Fisher's exact test
 
-# Nodes visited before giving up; exact enumeration grows combinatorially with n.
-FISHER_WORK_LIMIT = 200_000
-
-
-def fisher_exact_p(table: list[list[int]], work_limit: int = FISHER_WORK_LIMIT) -> float | None:
-    """Two-sided Fisher exact p for an r x c table (Freeman-Halton), or None past ``work_limit``.
-
-    Depth-first over rows with the remaining column totals as state. A subtree is summed in
-    closed form when even its most probable completion is at most the observed probability,
-    and skipped when even its least probable completion is above it."""
-    table = [row for row in table if sum(row) > 0]
-    if not table:
-        return None
-    cols = [j for j in range(len(table[0])) if sum(r[j] for r in table) > 0]
-    table = [[r[j] for j in cols] for r in table]
-    if len(table) < 2 or len(cols) < 2:
-        return 1.0
-    if len(cols) > len(table):
-        table = [list(col) for col in zip(*table)]
-    table.sort(key=sum, reverse=True)
-    row_tot = [sum(r) for r in table]
-    col_tot = [sum(c) for c in zip(*table)]
-    n = sum(row_tot)
-    lf = [math.lgamma(k + 1) for k in range(n + 1)]
-    const = sum(lf[r] for r in row_tot) + sum(lf[c] for c in col_tot) - lf[n]
-    observed = -sum(lf[v] for r in table for v in r)
-    threshold = observed + math.log1p(1e-7)
-    n_rows = len(table)
-    work = [0]
-
-    bounds: dict[tuple[int, tuple[int, ...]], tuple[float, float, float]] = {}
-
-    def completion_bounds(i: int, cols_left: tuple[int, ...]) -> tuple[float, float, float]:
-        """Log of all completions' total mass, and lower and upper bounds of one completion's
-        log weight, for the rows from ``i`` on; they depend only on the node, so are cached."""
-        key = (i, cols_left)
-        found = bounds.get(key)
-        if found is not None:
-            return found
-        rest = sum(cols_left)
-        total = lf[rest] - sum(lf[r] for r in row_tot[i:]) - sum(lf[c] for c in cols_left)
-        # Upper bound: each remaining row spread as evenly as possible (column totals relaxed).
-        hi = 0.0
-        k = len(cols_left)
-        for r in row_tot[i:]:
-            q, extra = divmod(r, k)
-            hi -= extra * lf[q + 1] + (k - extra) * lf[q]
-        # Lower bound: each remaining row in a single cell (column totals relaxed).
-        lo = -sum(lf[r] for r in row_tot[i:])
-        bounds[key] = (total, lo, hi)
-        return bounds[key]
-
-    def rows_of(r: int, cols_left: tuple[int, ...]):
-        """Every split of ``r`` over the columns within their remaining totals, in lexicographic order."""
-        k = len(cols_left)
-        if k == 2:
-            for v in range(max(0, r - cols_left[1]), min(r, cols_left[0]) + 1):
-                yield (v, r - v)
-            return
-        if k == 3:
-            c0, c1, c2 = cols_left
-            for v0 in range(max(0, r - c1 - c2), min(r, c0) + 1):
-                left = r - v0
-                for v1 in range(max(0, left - c2), min(left, c1) + 1):
-                    yield (v0, v1, left - v1)
-            return
-
-        def rec(j: int, left: int, acc: tuple[int, ...]):
-            if j == k - 1:
-                if left <= cols_left[j]:
-                    yield acc + (left,)
-                return
-            rest_cap = sum(cols_left[j + 1:])
-            for v in range(max(0, left - rest_cap), min(left, cols_left[j]) + 1):
-                yield from rec(j + 1, left - v, acc + (v,))
-        yield from rec(0, r, ())
-
-    def visit(i: int, cols_left: tuple[int, ...], past: float) -> float:
-        work[0] += 1
-        if work[0] > work_limit:
-            raise _WorkLimit
-        if i == n_rows:
-            return math.exp(past + const) if past <= threshold else 0.0
-        total, lo, hi = completion_bounds(i, cols_left)
-        if past + hi <= threshold:
-            return math.exp(past + total + const)
-        if past + lo > threshold:
-            return 0.0
-        acc = 0.0
-        for row in rows_of(row_tot[i], cols_left):
-            nxt = tuple(c - v for c, v in zip(cols_left, row))
-            acc += visit(i + 1, nxt, past - sum(lf[v] for v in row))
-        return acc
-
-    try:
-        return min(1.0, visit(0, tuple(col_tot), 0.0))
-    except _WorkLimit:
-        return None
-
-
-class _WorkLimit(Exception):
-    pass
-
-
-def min_expected(table: list[list[int]]) -> float:
-    """Smallest expected count under independence over the non-empty rows and columns."""
-    rows = [sum(r) for r in table if sum(r) > 0]
-    cols = [c for c in (sum(col) for col in zip(*table)) if c > 0] if table else []
-    n = sum(rows)
-    return min(r * c for r in rows for c in cols) / n if rows and cols else float("inf")
-
-
-def fisher_exact(counts: DataFrame, keys: Sequence[str], row: str, col: str, count: str = "n",
-                 work_limit: int = FISHER_WORK_LIMIT, below_min_expected: float | None = None) -> DataFrame:
-    """Fisher's exact test per key group of a contingency-count frame (keys, n, p).
-
-    Counts are aggregated by Spark; each group's table (levels by arms, a handful of
-    cells) is enumerated on an executor by ``applyInPandas``. With ``below_min_expected``
-    only tables whose smallest expected count is below that bound are enumerated (the
-    others get NULL p), for reports that use the chi-square test on those tables."""
+# Random tables that one task row draws: a few MB of working memory.
+DRAWS_PER_BLOCK = 20_000
+_SMALL_LOG_FACTORIALS = np.cumsum(np.log(np.maximum(1, np.arange(256))))
+
+
+def log_factorial(k: np.ndarray) -> np.ndarray:
+    """log(k!) elementwise: summed logarithms for small counts, Stirling's series for the others."""
+    x = np.maximum(k, 1).astype(float)
+    series = x * np.log(x) - x + 0.5 * np.log(2 * math.pi * x) + 1 / (12 * x) - 1 / (360 * x ** 3)
+    return np.where(k < 256, _SMALL_LOG_FACTORIALS[np.minimum(k, 255)], series)
+
+
+def count_unlikely_tables(table: np.ndarray, draws: int, rng: np.random.Generator) -> int:
+    """How many of ``draws`` random tables with the totals of ``table`` are at most as probable as it is.
+
+    A row is dealt column by column from what the rows before it left, as if column labels were shuffled."""
+    if table.shape[1] > table.shape[0]:
+        table = table.T
+    left = np.tile(table.sum(0), (draws, 1))
+    weight = np.zeros(draws)
+    for total in table.sum(1)[:-1]:
+        open_places = np.full(draws, total)
+        for j in range(left.shape[1] - 1):
+            cell = rng.hypergeometric(left[:, j], left[:, j + 1:].sum(1), open_places)
+            left[:, j] -= cell
+            open_places -= cell
+            weight -= log_factorial(cell)
+        left[:, -1] -= open_places
+        weight -= log_factorial(open_places)
+    weight -= log_factorial(left).sum(1)
+    return int((weight <= -log_factorial(table).sum() + math.log1p(1e-7)).sum())
+
+
+def fisher_simulated(counts: DataFrame, keys: Sequence[str], row: str, col: str, count: str = "n",
+                     draws: int = 1_000_000, seed: int = 1) -> DataFrame:
+    """Fisher's exact test per key group of a contingency-count frame, estimated from random tables.
+
+    Returns keys, n, n_draws, p = (1 + hits) / (draws + 1) and its standard error, for tables of any size
+    up to a billion subjects. Draws are made in blocks spread over the tasks; each block has its own seed, so
+    the result depends on the seed and the counts alone."""
     keys = list(keys)
-    cells = counts.select(*keys, F.col(row).cast("string").alias("_row"),
-                          F.col(col).cast("string").alias("_col"), F.col(count).cast("long").alias("_n"))
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cells.schema.fields if f.name in keys)
-    schema = f"{key_schema}, n long, p double"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        grid = pdf.pivot_table(index="_row", columns="_col", values="_n", aggfunc="sum", fill_value=0)
-        table = [[int(v) for v in r] for r in grid.to_numpy()]
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out["n"] = [int(pdf["_n"].sum())]
-        if below_min_expected is not None and min_expected(table) >= below_min_expected:
-            out["p"] = [None]
-        else:
-            out["p"] = [fisher_exact_p(table, work_limit)]
-        return pd.DataFrame(out)
-
-    # Tables are few and tiny, so adaptive execution would coalesce them into one task and
-    # enumerate them one after another; a repartition to an explicit count on the keys (which
-    # the grouping reuses) keeps each table on its own task.
+
+    @F.pandas_udf("long")
+    def hits(rows: pd.Series, cols: pd.Series, ns: pd.Series, block: pd.Series) -> pd.Series:
+        found = []
+        for r, c, n, b in zip(rows, cols, ns, block):
+            (r_names, r_at), (c_names, c_at) = (np.unique(np.asarray(x, str), return_inverse=True) for x in (r, c))
+            table = np.zeros((len(r_names), len(c_names)), np.int64)
+            np.add.at(table, (r_at, c_at), n)
+            size = min(DRAWS_PER_BLOCK, draws - b * DRAWS_PER_BLOCK)
+            found.append(count_unlikely_tables(table, size, np.random.default_rng([seed, b])))
+        return pd.Series(found)
+
+    cell = F.struct(F.col(row).cast("string").alias("r"), F.col(col).cast("string").alias("c"),
+                    F.col(count).cast("long").alias("n"))
+    tables = counts.where(F.col(count) > 0).groupBy(*keys).agg(F.array_sort(F.collect_list(cell)).alias("_cells"))
+    blocks = tables.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit((draws - 1) // DRAWS_PER_BLOCK))))
+    # An explicit number of partitions keeps adaptive execution from gathering these few small rows in one task.
     parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cells.repartition(parts, *keys).groupBy(*keys).applyInPandas(run, schema)
+    found = blocks.repartition(parts, *keys, "_block") \
+        .withColumn("_hits", hits("_cells.r", "_cells.c", "_cells.n", "_block")) \
+        .groupBy(*keys).agg(F.sum("_hits").alias("_hits"),
+                            F.first(F.aggregate("_cells.n", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
+    p = (1 + F.col("_hits")) / F.lit(draws + 1)
+    return found.select(*keys, "n", F.lit(draws).cast("long").alias("n_draws"), p.alias("p"),
+                        F.sqrt(p * (1 - p) / draws).alias("std_error"))
