@@ -15,6 +15,9 @@ from trialworks.llm import exact_duplicates, near_duplicates, packing, quality,
 from trialworks.llm.queries import GOOD_FROM, TOXIC_FROM, label_rows, word_count
 from trialworks.llm.storage import staged
 
+#: Ids that are few enough to send to every executor, some 100 MB.
+BROADCAST_IDS = 2_000_000
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -55,5 +58,7 @@ def _without_copies(docs: DataFrame, find: Callable[[DataFrame, str], DataFrame]
         docs = docs.withColumn(row_id, F.col("doc_id"))
     else:
         docs = staged(docs.orderBy(F.asc_nulls_last("doc_id")).withColumn(row_id, F.monotonically_increasing_id()), "numbered")
-    dropped = find(docs, row_id).where(~F.col("kept")).select(F.col("doc_id").alias(row_id))
-    return docs.join(dropped, row_id, "left_anti").select(*[c for c in docs.columns if c != row_id])
+    dropped = staged(find(docs, row_id).where(~F.col("kept")).select(F.col("doc_id").alias(row_id)), "dropped")
+    # Whole texts are shuffled only where the dropped ids are too many to go to them.
+    few = dropped.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(dropped) if few else dropped, row_id, "left_anti").select(*[c for c in docs.columns if c != row_id])
