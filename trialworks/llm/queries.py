@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.llm import byte_pairs, chat, exact_duplicates, language, near_duplicates, near_vectors, packing, page_text, quality, toxicity
+from trialworks.llm.sampling import bounded_sample
 from trialworks.sources.tables import read_table
 
 #: Scores from which a text counts as toxic, and as good.
@@ -16,10 +17,13 @@ def _id_remainder(doc_id: str, divisor: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % divisor
 
 
-def label_rows(spark: SparkSession, data_dir: str, docs: DataFrame, label: str) -> DataFrame:
-    """(doc_id, text, label) of the labelled documents that classifiers may learn from; a third is held out."""
+def label_rows(spark: SparkSession, data_dir: str, docs: DataFrame, label: str, per_class: int = 4000) -> DataFrame:
+    """(doc_id, text, label) of about ``per_class`` documents of each label to learn from; a third of the ids is held out.
+
+    The sample is drawn from the labels alone. It is small at any size of ``docs``, so it goes to the texts."""
     labels = read_table(spark, data_dir, "labels", ["doc_id", label]).where(_id_remainder("doc_id", 3) != 1)
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    return docs.select("doc_id", "text").join(F.broadcast(bounded_sample(present, "doc_id", label, per_class)), "doc_id")
 
 
 def word_count(text: str = "text") -> Column:
