@@ -9,12 +9,14 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from trialworks.llm.byte_pairs import SPLIT, decode_tokens, encode_texts, read_ranks
+from trialworks.llm import stages
+from trialworks.llm.byte_pairs import SPLIT, count_tokens, decode_tokens, encode_texts, read_ranks
 from trialworks.llm.chat import render_conversations
 from trialworks.llm.language import fit_languages, language_of
 from trialworks.llm.packing import optimal_boundaries, packed_batches
 from trialworks.llm.page_text import fit_pages, main_text
 from trialworks.llm.quality import fit_quality, quality_score
+from trialworks.llm.queries import packed_documents
 from trialworks.llm.toxicity import fit_toxicity, toxicity_score
 
 ODD = [None, "", "7 !?", "x" * 200_000]
@@ -74,6 +76,8 @@ def test_tokens_equal_the_common_encoder_and_decode_back(spark, table):
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(400)] + ["ab" * 5000, " " * 3000, "", None]
     vocabulary = read_ranks(spark)
     coded = table([(t,) for t in texts], "text string").select("text", encode_texts(spark, "text", vocabulary).alias("ids"))
+    counted = coded.select(F.size("ids").alias("n"), count_tokens(spark, "text", vocabulary).alias("counted")).collect()
+    assert all(r.n == r.counted for r in counted)
     for r in coded.select("text", "ids", decode_tokens(spark, "ids", vocabulary).alias("bytes")).collect():
         assert r.ids == common.encode_ordinary(r.text or "")
         assert bytes(r.bytes) == (r.text or "").encode()
@@ -124,3 +128,18 @@ def test_batches_keep_to_the_budget(table, monkeypatch, run_rows):
     batches = packed.groupby("batch_id").agg(n=("slot", "size"), size=("padded_length", "max"), sizes=("padded_length", "nunique"))
     assert (batches.sizes == 1).all() and ((batches.n * batches["size"] <= 500) | (batches.n == 1)).all()
     assert packed_batches(table([], "doc_id long, n long"), F.col("n"), "doc_id").count() == 0
+
+
+def test_documents_are_packed_by_their_tokens(spark, table, tmp_path):
+    pick = random.Random(7)
+    unspaced = ["".join(pick.choices("0123456789abcdef+/=中文字", k=k)) for k in (40, 3_000, 90_000)]
+    texts = [*unspaced, *(t + "!?" for t in _sentences(8, PLAIN, 40)), "", None]
+    docs = table(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    ids = docs.select("doc_id", F.size(encode_texts(spark, "text", read_ranks(spark))))
+    tokens = {r[0]: r[1] for r in ids.collect()}
+    assert tokens[2] > 30_000
+    for packed in (packed_documents(spark, str(tmp_path)), stages.pack(spark, docs, str(tmp_path))):
+        rows = packed.collect()
+        assert {r.doc_id: r.n_tokens for r in rows} == tokens
+        assert all(r.padded_length >= tokens[r.doc_id] for r in rows)

@@ -22,8 +22,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Runs without white space, each with the space before it, and white space. No piece of ``SPLIT`` crosses their ends.
+CHUNKS = r" ?\S+|\s+(?!\S)|\s+"
 _NONE = np.int32(np.iinfo(np.int32).max)
 _CELLS, _CACHE = 1 << 20, 1 << 19
+#: Characters of the longest chunk whose number of tokens is remembered.
+_CHUNK = 64
 
 
 class PairTable:
@@ -106,6 +110,14 @@ def merge_pieces(ids: np.ndarray, lengths: np.ndarray, table: PairTable) -> tupl
     return done[counted], counted.sum(1)
 
 
+class _Sizes(dict):
+    """Number of tokens of each chunk; a chunk that is not known counts 0 and is noted in ``new``."""
+
+    def __missing__(self, chunk: str) -> int:
+        self.new.append(chunk)
+        return 0
+
+
 @dataclass
 class BytePairs:
     """A vocabulary: the bytes of every token, in the order of their rank."""
@@ -117,6 +129,7 @@ class BytePairs:
     def _prepare(self) -> None:
         self.ranks = {t: i for i, t in enumerate(self.tokens) if t}
         self.table, self.pattern = PairTable(self.ranks), regex.compile(SPLIT)
+        self.chunks, self.sizes = regex.compile(CHUNKS), _Sizes()
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self._forget()
 
@@ -169,6 +182,23 @@ class BytePairs:
         ids = self.ids[np.repeat(starts - total[:-1], sizes) + np.arange(total[-1])]
         return ids, total[np.cumsum([0, *map(len, pieces)])]
 
+    def count(self, texts: list[str]) -> list[int]:
+        """How many token ids each text has. Chunks repeat a lot, so most are looked up and not encoded."""
+        if self.known is None:
+            self._prepare()
+        if len(self.sizes) > _CACHE:
+            self.sizes.clear()
+        self.sizes.new, totals, ends = [], [], [0]
+        for text in texts:
+            totals.append(sum(map(self.sizes.__getitem__, self.chunks.findall(text))))
+            ends.append(len(self.sizes.new))
+        if new := self.sizes.new:
+            distinct = list(set(new))
+            found = dict(zip(distinct, np.diff(self.encode(distinct)[1]).tolist()))
+            totals = [n + sum(map(found.__getitem__, new[a:b])) for n, a, b in zip(totals, ends, ends[1:])]
+            self.sizes.update((chunk, n) for chunk, n in found.items() if len(chunk) <= _CHUNK)
+        return totals
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -227,6 +257,16 @@ def encode_texts(spark: SparkSession, text: Column | str, vocabulary: BytePairs)
     return encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
 
+def count_tokens(spark: SparkSession, text: Column | str, vocabulary: BytePairs) -> Column:
+    """How many token ids ``encode_texts`` gives for a whole text."""
+    coder = _ship(spark, vocabulary)
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([n for run in _runs(texts.to_pylist()) for n in coder().count(run)], pa.int64())
+    return count(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+
+
 def decode_tokens(spark: SparkSession, ids: Column | str, vocabulary: BytePairs) -> Column:
     """The bytes that token ids stand for; null counts as no ids."""
     coder = _ship(spark, vocabulary)

@@ -26,11 +26,6 @@ def label_rows(spark: SparkSession, data_dir: str, docs: DataFrame, label: str,
     return docs.select("doc_id", "text").join(F.broadcast(bounded_sample(present, "doc_id", label, per_class)), "doc_id")
 
 
-def word_count(text: str = "text") -> Column:
-    """Words of a text, as an estimate of its tokens."""
-    return F.size(F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+"), F.lit(0)))
-
-
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by word shingles with a Jaccard similarity of 0.8 or more."""
     return near_duplicates.similar_texts(read_table(spark, data_dir, "documents"), "text", "doc_id")
@@ -57,8 +52,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in batches of like length."""
-    return packing.packed_batches(read_table(spark, data_dir, "documents"), word_count(), "doc_id")
+    """Every document's place in batches of like length, in tokens."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return packing.packed_batches(docs, byte_pairs.count_tokens(spark, "text", byte_pairs.read_ranks(spark)), "doc_id")
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:

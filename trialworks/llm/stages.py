@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.llm import exact_duplicates, near_duplicates, packing, quality, toxicity
-from trialworks.llm.queries import GOOD_FROM, TOXIC_FROM, label_rows, word_count
+from trialworks.llm import byte_pairs, exact_duplicates, near_duplicates, packing, quality, toxicity
+from trialworks.llm.queries import GOOD_FROM, TOXIC_FROM, label_rows
 from trialworks.llm.storage import staged
 
 #: Ids that are few enough to send to every executor, some 100 MB.
@@ -42,8 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's place in batches of like length."""
-    return packing.packed_batches(docs, word_count(), "doc_id")
+    """Each document's place in batches of like length, in tokens."""
+    return packing.packed_batches(docs, byte_pairs.count_tokens(spark, "text", byte_pairs.read_ranks(spark)), "doc_id")
 
 
 def _without_copies(docs: DataFrame, find: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
