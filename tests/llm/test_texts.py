@@ -88,10 +88,13 @@ def test_main_text_of_pages(table):
     page = "<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>" \
            "<div class='cookie-notice'>We use cookies</div><article><h1>A &amp; B</h1><p>{}<p>Short.</p></article><footer>&copy; us</footer>"
     rows = [(i, page.format(t)) for i, t in enumerate(texts)]
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='tex'>x=2</annotation></semantics></math>"
+    rows.append((97, page.format(f"{texts[0]} so {formula} holds")))
     pages = table([*rows, (None, None), (98, ""), (99, "<p")], "page_id long, html string")
     model = fit_pages(pages)
     found = {r.page_id: r.text for r in pages.select("page_id", main_text("html", model).alias("text")).collect()}
     assert all(found[i] == f"A & B\n{t}\nShort." for i, t in enumerate(texts))
+    assert found[97] == f"A & B\n{texts[0]} so x=2 holds\nShort."
     assert found[None] == found[98] == ""
     assert fit_pages(pages.where("false")) is None
 

@@ -14,7 +14,8 @@ import numpy as np
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 header hr html iframe legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("script style head title noscript template svg math canvas object audio video button select option textarea input iframe".split())
+HIDDEN = frozenset("""script style head title noscript template svg canvas object audio video button select option textarea input iframe
+annotation annotation-xml""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An element on the left ends an open one of those on the right.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
