@@ -14,7 +14,7 @@ from trialworks.llm.byte_pairs import SPLIT, count_tokens, decode_tokens, encode
 from trialworks.llm.chat import render_conversations
 from trialworks.llm.language import fit_languages, language_of
 from trialworks.llm.packing import optimal_boundaries, packed_batches
-from trialworks.llm.page_text import fit_pages, main_text
+from trialworks.llm.page_text import fit_pages, longest_blocks, main_text
 from trialworks.llm.quality import fit_quality, quality_score
 from trialworks.llm.queries import packed_documents
 from trialworks.llm.toxicity import fit_toxicity, toxicity_score
@@ -99,6 +99,12 @@ def test_main_text_of_pages(table):
     assert fit_pages(pages.where("false")) is None
 
 
+def test_pages_are_learnt_from_whole_blocks(table):
+    block = " ".join(_sentences(9, PLAIN, 100))
+    assert len(block) > 10_000
+    assert longest_blocks(table([(f"<p>Short.<p>{block}",)], "html string"), "html").first().text == block
+
+
 def test_conversations_that_others_start_with_are_dropped(table):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "bye"), (None, None)]
     rows = [(c, i, *turns[i]) for c, n in ((1, 1), (2, 4), (3, 2), (4, 4)) for i in range(n)]

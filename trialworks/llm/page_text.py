@@ -96,18 +96,21 @@ class LabelledTree(PageTree):
         return [1.0 if x is None else float(x) for x in label[1:]]
 
 
+def longest_blocks(pages: DataFrame, html: str) -> DataFrame:
+    """``pages`` with the longest block of each page, whole, as ``text`` in place of ``html``."""
+    @F.arrow_udf("string")
+    def longest(column: pa.Array) -> pa.Array:
+        return pa.array([max((t for _, t in PageTree(h.as_py()).blocks), key=len, default="") for h in column], pa.string())
+    return pages.withColumn("text", longest(html)).drop(html)
+
+
 def fit_pages(pages: DataFrame, html: str = "html", page_id: str = "page_id", sample: int = 800, trees: int = 15, depth: int = 5) -> PageModel | None:
     """Learn from about ``sample`` pages, laid out anew from the texts of as many pages; None if no page has text."""
     slots = 1 << 20
     share = min(slots, sample * slots // max(1, pages.count()) + 1)
     chosen = pages.where(F.col(html).isNotNull() & (F.pmod(F.xxhash64(page_id), F.lit(slots)) < share)).select(html, F.xxhash64(page_id).alias("seed"))
 
-    @F.arrow_udf("string")
-    def longest_block(column: pa.Array) -> pa.Array:
-        return pa.array([max((t for _, t in PageTree(h.as_py()).blocks), key=len, default="") for h in column], pa.string())
-
-    texts = chosen.select(F.substring(longest_block(html), 1, 4000).alias("text"), "seed").repartition(2)
-    rows = texts.mapInArrow(_training_rows, "label double, features array<double>").select("label", array_to_vector("features").alias("features")).cache()
+    rows = longest_blocks(chosen, html).repartition(2).mapInArrow(_training_rows, "label double, features array<double>").select("label", array_to_vector("features").alias("features")).cache()
     labels = {r[0] for r in rows.select("label").distinct().collect()}
     fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, seed=1).fit(rows) if len(labels) == 2 else None
     rows.unpersist()
