@@ -9,7 +9,7 @@ import pytest
 
 from trialworks.llm import near_duplicates
 from trialworks.llm.components import connected_components
-from trialworks.llm.exact_duplicates import duplicate_texts, grow_directory
+from trialworks.llm.exact_duplicates import _look_up, duplicate_texts, grow_directory
 from trialworks.llm.near_duplicates import similar_texts
 from trialworks.llm.near_vectors import similar_vectors
 
@@ -79,6 +79,12 @@ def test_exact_duplicates_match_brute_force(table):
     assert duplicate_texts(table([], "doc_id long, text string"), "text", "doc_id").collect() == []
 
 
+def test_a_text_finds_its_entry_in_its_own_bucket_only(table):
+    rows = table([(1, 5, "a", 1, 0), (2, -5, "b", 1, 4)], "doc_id long, key long, text_sha256 string, rank long, bucket int")
+    index = table([(5, "a", 1, 1, 0), (-5, "b", 1, 1, 0)], "key long, text_sha256 string, best long, group_size long, bucket int")
+    assert [r.doc_id for r in _look_up(rows, index).collect()] == [1]
+
+
 def test_a_directory_splits_overfull_buckets_only():
     counts = {0: 9, 1: 1, 4: 2, 7: 2}
     assert grow_directory(counts, 3, 100) == [0]

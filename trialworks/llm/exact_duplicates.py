@@ -5,7 +5,7 @@ distinct text. Grouping by the hash key and the bytes themselves chains texts wh
 their own, and combines copies before they are shuffled. A directory over the leading bits of the key says
 which bucket holds an entry: it starts with one bucket and doubles while a bucket is overfull, which then
 splits on the next bit. Buckets are ranges of keys and each is written by the task that owns it; a text then
-finds its entry in the bucket of its key. Everything runs as DataFrame operations.
+finds its bucket through the directory, and its entry by key and text inside that bucket. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -72,12 +72,15 @@ def duplicate_texts(docs: DataFrame, text: str, doc_id: str, capacity: int = 1_0
     directory = grow_directory({r["slot"]: r["count"] for r in counts.collect()}, bits, capacity)
     index = staged(entries.withColumn("bucket", _bucket(F.col("key"), directory))
                    .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "index")
-    return _look_up(rows.withColumn("text_sha256", F.sha2("bytes", 256)).withColumn("rank", order).drop("bytes", "n"), index)
+    return _look_up(rows.withColumn("text_sha256", F.sha2("bytes", 256)).withColumn("rank", order).drop("bytes", "n")
+                    .withColumn("bucket", _bucket(F.col("key"), directory)), index)
 
 
 def _look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Each row with its entry, searched in the row's bucket only."""
+    entry = ["bucket", "key", "text_sha256"]
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "keys")
-    found = rows.join(index, ["key", "text_sha256"])
-    stays = found.where("rank = best").groupBy("key", "text_sha256").agg(F.min("row").alias("stays"), F.min("doc_id").alias("keep_id"))
-    return rows.join(index.join(stays, ["key", "text_sha256"]), ["key", "text_sha256"]) \
+    found = rows.join(index, entry)
+    stays = found.where("rank = best").groupBy(*entry).agg(F.min("row").alias("stays"), F.min("doc_id").alias("keep_id"))
+    return rows.join(index.join(stays, entry), entry) \
         .select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("stays")).alias("kept"), "text_sha256")
