@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.llm import byte_pairs, chat, exact_duplicates, language, near_duplicates, near_vectors, packing, page_text, quality, toxicity
+from trialworks.llm import byte_pairs, chat, exact_duplicates, language, near_duplicates, near_vectors, packing, page_text, quality, \
+    repeated_passages, toxicity
 from trialworks.llm.sampling import bounded_sample
 from trialworks.sources.tables import read_table
 
@@ -92,3 +93,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, label_rows(spark, data_dir, docs, "quality"))
     return docs.select("doc_id", (_id_remainder("doc_id", 3) == 1).alias("held_out"), quality.quality_score("text", model).alias("score")) \
         .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words or more that an earlier one holds."""
+    cut = repeated_passages.cut_repeated_passages(read_table(spark, data_dir, "documents", ["doc_id", "text"]), "text", "doc_id")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
