@@ -48,13 +48,13 @@ def test_hard_negatives_match_brute_force(table, monkeypatch, anchors, vectors):
 def test_a_scan_drops_most_vectors_before_their_last_columns(monkeypatch):
     pick = np.random.default_rng(5)
     vectors = np.floor(256 * pick.standard_normal((3000, 64)) * np.geomspace(3, 0.01, 64))
-    vectors[:9] = vectors[9]
     block = module.Block(np.arange(3000), np.arange(3000), np.zeros(3000, int), vectors)
     anchor = module.Anchor(9, 0, vectors[9], [(-np.inf, np.inf)], True, 5)
     read = []
     monkeypatch.setattr(module.np, "ix_", lambda dims, rows, f=np.ix_: (read.append((len(dims), len(rows))), f(dims, rows))[1])
     anchor.scan(block)
-    assert anchor.found[0][1].tolist() == [0, 1, 2, 3, 4]
+    best = np.argsort(-(vectors @ vectors[9]), kind="stable")
+    assert anchor.found[0][1].tolist() == best[best != 9][:5].tolist()
     assert sum(d * n for d, n in read) < 0.4 * vectors.size
 
 
