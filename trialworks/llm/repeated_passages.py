@@ -24,7 +24,7 @@ from trialworks.llm.storage import staged
 from trialworks.llm.text_units import binary_parts
 
 #: Bytes of text hashed at once, windows that a task settles at once, cells of a segment of the sketch.
-BLOCK_BYTES, BLOCK_WINDOWS, SEGMENT = 1 << 20, 1 << 22, 1 << 20
+BLOCK_BYTES, BLOCK_WINDOWS, SEGMENT = 1 << 20, 1 << 21, 1 << 20
 ROWS = 2
 #: Runs of repeated windows that are few enough to send to every executor, about 50 MB.
 BROADCAST_RUNS = 2_000_000
@@ -52,9 +52,9 @@ def window_hashes(data: np.ndarray, starts: np.ndarray, words: int, tables: Hash
     return hashes[whole], (more[whole] >> np.uint64(33)).astype(np.int32), owner[:len(hashes)][whole], place[:len(hashes)][whole]
 
 
-def _window_blocks(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(hash, other hash, doc, place) of the windows of many texts at a time."""
-    tables, held, size = HashTables(), [], 0
+def _windows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(hash, other hash, doc, place) of the windows of a few texts at a time."""
+    tables = HashTables()
     for batch in batches:
         docs = batch["doc"].to_numpy()
         data, starts = binary_parts(batch["text"].cast(pa.large_string()).cast(pa.large_binary()), np.uint8)
@@ -62,11 +62,19 @@ def _window_blocks(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tu
         while row < len(docs):
             end = min(len(docs), max(row + 1, int(np.searchsorted(starts, starts[row] + BLOCK_BYTES, "right")) - 1))
             hashes, more, owner, place = window_hashes(data[starts[row]:starts[end]], starts[row:end + 1] - starts[row], words, tables)
-            held.append((hashes, more, docs[row + owner], place))
-            size, row = size + len(hashes), end
-            if size >= BLOCK_WINDOWS:
-                yield tuple(map(np.concatenate, zip(*held)))
-                held, size = [], 0
+            yield hashes, more, docs[row + owner], place
+            row = end
+
+
+def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same arrays in blocks of BLOCK_WINDOWS or a little more."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= BLOCK_WINDOWS:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
     if size:
         yield tuple(map(np.concatenate, zip(*held)))
 
@@ -93,7 +101,7 @@ def unpack_places(packed: bytes) -> np.ndarray:
 def _sketch(words: int, bits: int):
     """A task's own sketch: for each segment the cells that its windows count in, those counted more often twice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, *_ in _window_blocks(batches, words):
+        for hashes, in _gathered(part[:1] for part in _windows(batches, words)):
             segments, packed = [], []
             for row in range(ROWS):
                 cells = np.sort(_cells(hashes, row, bits)).astype(np.int64)
@@ -125,13 +133,15 @@ def _first_in_block(words: int, bits: int, sketch):
     """Windows estimated as repeated: a row for each one's first document of the block, and those settled in the block.
 
     A settled run of windows has ``more`` -1: a document with a smaller id in the same block holds them too."""
+    def repeated(part: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        often = np.ones(len(part[0]), bool)
+        for row in range(ROWS):
+            cell = _cells(part[0], row, bits).astype(np.int64)
+            often &= (sketch.value[row][cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
+        return tuple(values[often] for values in part)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, more, doc, place in _window_blocks(batches, words):
-            often = np.ones(len(hashes), bool)
-            for row in range(ROWS):
-                cell = _cells(hashes, row, bits).astype(np.int64)
-                often &= (sketch.value[row][cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
-            hashes, more, doc, place = hashes[often], more[often], doc[often], place[often]
+        for hashes, more, doc, place in _gathered(map(repeated, _windows(batches, words))):
             order = np.lexsort((place, doc, more, hashes))
             hashes, more, doc, place = hashes[order], more[order], doc[order], place[order]
             new = np.r_[True, (hashes[1:] != hashes[:-1]) | (more[1:] != more[:-1])][:len(hashes)]
@@ -209,12 +219,12 @@ def _cut(words: int):
     return cut
 
 
-def sketch_bits(text_bytes: int, most: int = 30) -> int:
-    """Cells of a row of the sketch, as a power of two: two to four for each word, up to 2**``most`` (128 MB a row)."""
+def sketch_bits(text_bytes: int, most: int) -> int:
+    """Cells of a row of the sketch, as a power of two: two to four for each word, up to 2**``most``."""
     return min(most, max(20, (max(1, text_bytes) // 3).bit_length()))
 
 
-def cut_repeated_passages(docs: DataFrame, text: Column | str, doc_id: str, words: int = 13, most_bits: int = 30) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, text: Column | str, doc_id: str, words: int = 13, most_bits: int = 28) -> DataFrame:
     """One row per row of ``docs`` without the passages of ``words`` words or more that a smaller id holds too.
 
     Words are what white space (space, tab to carriage return) separates, unchanged. A word goes if a window of
@@ -222,9 +232,9 @@ def cut_repeated_passages(docs: DataFrame, text: Column | str, doc_id: str, word
     texts. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text`` (the words that stay, joined by a space).
 
     A null text counts as empty; a text with fewer words than a window stays whole. Ids count in ascending order, null
-    last, and rows that share an id in the order of their texts. An empty table gives an empty result. ``most_bits``
-    bounds the sketch that every task reads; a corpus beyond it sends more windows to the exact grouping, with the same
-    result."""
+    last, and rows that share an id in the order of their texts. An empty table gives an empty result. The
+    sketch grows with the corpus up to 2**``most_bits`` cells a row, which every task holds as bits (64 MB for 28, enough
+    for a hundred million words); a larger corpus sends more windows to the exact grouping, with the same result."""
     spark = docs.sparkSession
     text = F.col(text) if isinstance(text, str) else text
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
