@@ -116,3 +116,17 @@ def test_similar_vectors_match_brute_force(table):
     assert [found[i].n_links for i in range(120, 127)] == [0, 0, 0, 0, 0, 1, 1]
     assert found[126].component_id == 125 and found[125].kept and not found[126].kept
     assert similar_vectors(table([], "vec_id long, v array<double>"), "v", "vec_id").collect() == []
+
+
+def test_a_passage_in_all_texts_does_not_group_them(table, monkeypatch):
+    """Texts that share two fifths of their words are compared with few others, not all with all."""
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 16)
+    passage = [f"common{i}" for i in range(60)]
+    docs = [(i, " ".join(passage + [f"own{i}-{j}" for j in range(40)])) for i in range(300)]
+    docs += [(1000 + i, docs[i][1] + " end") for i in range(20)]
+    proposed = []
+    monkeypatch.setattr(near_duplicates, "_propose_groups", lambda *a, f=near_duplicates._propose_groups: proposed.append(f(*a)) or proposed[0])
+    found = similar_texts(table(docs, "doc_id long, text string"), "text", "doc_id").collect()
+    assert sorted((r.doc_id, r.group_id) for r in found if r.n_links) == sorted((i, i % 1000) for d in range(20) for i in (d, 1000 + d))
+    sizes = connected_components(proposed[0]).groupBy("component").count().agg({"count": "max"}).first()[0]
+    assert sizes <= 10

@@ -4,8 +4,9 @@ The join follows the chosen-path method. A set's MinHash signature turns Jaccard
 of equal coordinates. Every run starts from one root, and each node of the recursion samples a few
 coordinates and sends a set to the child that its values there name, so similar sets keep meeting and
 others part. Small nodes are compared by brute force. In a large node every set is first compared with one
-leader: sets close to it are linked to it and leave, the rest is split further. Independent runs repeat until
-the chance to miss a pair at the threshold is below what the target recall allows.
+leader: sets close to it are linked to it and leave, the rest is split further. What could be similar to a set that
+left is compared with those sets before it goes on. Independent runs repeat until the chance to miss a pair at the
+threshold is below what the target recall allows.
 
 Signatures only propose groups. Inside each group every pair of sets is compared exactly, in cells of
 bounded size, so links are exact and counted once.
@@ -23,7 +24,7 @@ from pyspark.sql.types import DoubleType
 
 from trialworks.llm.components import connected_components, local_roots
 from trialworks.llm.pair_cells import deal_cells, map_cells
-from trialworks.llm.shingles import COORDINATES, mix, shingle_rows
+from trialworks.llm.shingles import COORDINATES, child_nodes, shingle_rows
 from trialworks.llm.storage import id_then_row, row_of, staged
 from trialworks.llm.text_units import binary_parts, code_units
 
@@ -44,19 +45,18 @@ def runs_needed(recall: float, levels: int = 3) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
-def _children(threshold: float):
-    """Nodes below ``path`` that a set goes to: coordinates are sampled by the path, the set's values name the child."""
-    chance = np.uint64(int((1 << 64) / (threshold * COORDINATES)) - 1)
+def _share(threshold: float) -> float:
+    """Share of coordinates that a node samples: two sets at the threshold then meet in one child on average."""
+    return 1 / (threshold * COORDINATES)
+
 
+def _children(threshold: float):
+    """Nodes below ``path`` that a set with the signature goes to."""
     @F.arrow_udf("array<long>")
     def children(path: pa.Array, signature: pa.Array) -> pa.Array:
-        values = binary_parts(signature, np.uint16)[0].reshape(-1, COORDINATES).astype(np.uint64)
-        paths = path.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-        keys = mix(paths[:, None] + np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        row, coordinate = np.nonzero(keys < chance)
-        nodes = mix(keys[row, coordinate] ^ (values[row, coordinate] + np.uint64(1))).view(np.int64)
-        ends = np.searchsorted(row, np.arange(len(paths) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(nodes))
+        values = binary_parts(signature, np.uint16)[0].reshape(-1, COORDINATES)
+        nodes, row = child_nodes(path.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), values, _share(threshold))
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(path) + 1)).astype(np.int32)), pa.array(nodes))
     return children
 
 
@@ -84,6 +84,34 @@ def _compare_small(least: float):
     return work
 
 
+def _near_leavers(least: float):
+    """Links of the sets of side 1 to their leader where a set of side 0 agrees in a share ``least`` of coordinates."""
+    def work(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        side, row, leader = (table[c].to_numpy() for c in ("side", "row", "leader"))
+        signature = binary_parts(table["signature"].chunk(0), np.uint16)[0].reshape(-1, COORDINATES)
+        near = np.zeros(len(row), bool)
+        for s, e in zip(starts[:-1], starts[1:]):
+            cut = s + int(np.searchsorted(side[s:e], 1))
+            for i in range(s, cut):
+                near[cut:e] |= (signature[cut:e] == signature[i]).mean(1) >= least
+        return pa.table({"a": row[near], "b": leader[near]})
+    return work
+
+
+def _compare_with_leavers(compared: DataFrame, leaves: Column, doubtful: Column, least: float) -> DataFrame:
+    """Links to the leader of ``doubtful`` sets that are likely similar to one that ``leaves``, in cells of bounded size."""
+    def count(which: Column) -> Column:
+        return F.ceil(F.count_if(which) / BLOCK_ROWS)
+
+    sizes = compared.groupBy("node").agg(count(leaves).alias("left"), count(doubtful).alias("right")).where("left > 0 AND right > 0")
+    met = compared.where(leaves | doubtful).withColumn("side", F.when(leaves, 0).otherwise(1)).join(sizes, "node")
+    facing = F.when(F.col("side") == 0, F.col("right")).otherwise(F.col("left"))
+    own = F.pmod(F.xxhash64("row"), F.when(F.col("side") == 0, F.col("left")).otherwise(F.col("right")))
+    dealt = met.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), facing - 1)))
+    cell = F.when(F.col("side") == 0, F.xxhash64("node", "own", "other")).otherwise(F.xxhash64("node", "other", "own"))
+    return map_cells(dealt.select("row", "leader", cell.alias("cell"), "side", "signature"), _near_leavers(least), "a long, b long")
+
+
 def _propose_groups(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """(a, b) links between sets that are likely similar; every pair at the threshold is joined by a path of them."""
     children = _children(threshold)
@@ -92,9 +120,8 @@ def _propose_groups(sets: DataFrame, threshold: float, recall: float) -> DataFra
     likely = threshold - 3 * deviation
     # Two sets at the threshold differ by 1 - threshold at most, so what is near a set near the leader is not far from the leader.
     near, far = 1 - 1.5 * (1 - threshold), 1 - 3.5 * (1 - threshold)
-    roots = F.array(*[F.lit(run).cast("long") for run in range(runs_needed(recall))])
-    nodes = sets.select("row", "signature", F.explode(roots).alias("path")) \
-        .select("row", F.explode(children("path", "signature")).alias("node"))
+    like, follows = F.col("like"), F.col("row") != F.col("leader")
+    nodes = sets.select("row", F.explode("nodes").alias("node"))
     small, links = [], []
     while True:
         nodes = staged(nodes, "nodes")
@@ -106,10 +133,10 @@ def _propose_groups(sets: DataFrame, threshold: float, recall: float) -> DataFra
             break
         leaders = large.select("leader").distinct().join(sets.select(F.col("row").alias("leader"), F.col("signature").alias("lead")), "leader")
         compared = staged(large.join(leaders, "leader").join(sets.select("row", "signature"), "row")
-                          .withColumn("like", _likeness("signature", "lead")), "compared")
-        links.append(compared.where((F.col("like") >= far) & (F.col("row") != F.col("leader")))
-                     .select(F.col("row").alias("a"), F.col("leader").alias("b")))
-        nodes = compared.where((F.col("like") < near) & (F.col("row") != F.col("leader"))) \
+                          .withColumn("like", _likeness("signature", "lead")).drop("lead"), "compared")
+        links.append(compared.where((like >= likely) & follows).select(F.col("row").alias("a"), F.col("leader").alias("b")))
+        links.append(_compare_with_leavers(compared, (like >= near) & follows, (like >= far) & (like < likely), likely))
+        nodes = compared.where((like < near) & follows) \
             .select("row", F.explode(children("node", "signature")).alias("node"))
     buckets = small[0]
     for more in small[1:]:
@@ -184,12 +211,13 @@ def similar_texts(docs: DataFrame, text: Column | str, doc_id: str, threshold: f
     A text that is null or without words links with nothing and is kept. An empty table gives an empty result."""
     text = F.col(text) if isinstance(text, str) else text
     read = docs.select(F.col(doc_id).cast("long").alias("id"), code_units(F.lower(text)).alias("units"))
-    texts = staged(read.mapInArrow(shingle_rows(words), "id long, set_key binary, n_shingles int, signature binary, shingles binary")
+    texts = staged(read.mapInArrow(shingle_rows(words, runs_needed(recall), _share(threshold)),
+                                   "id long, set_key binary, n_shingles int, nodes array<long>, signature binary, shingles binary")
                    .withColumn("row", F.monotonically_increasing_id()), "shingles")
     filled = texts.where("n_shingles > 0")
     classes = staged(filled.groupBy("set_key").agg(F.min(id_then_row("id", "row")).alias("first"), F.min("id").alias("class_id"),
                                                    F.count("*").alias("copies")).withColumn("row", row_of("first")), "classes")
-    sets = staged(texts.select("row", "signature", F.col("n_shingles").cast("long").alias("n_shingles"))
+    sets = staged(texts.select("row", "nodes", "signature", F.col("n_shingles").cast("long").alias("n_shingles"))
                   .join(classes.select("row", "copies"), "row"), "sets")
     proposed = connected_components(_propose_groups(sets, threshold, recall)).withColumnRenamed("node", "row")
     members = proposed.join(sets.select("row", "copies", "n_shingles"), "row")

@@ -70,17 +70,25 @@ def shingle_sets(units: np.ndarray, starts: np.ndarray, words: int, tables: Hash
     return both.astype(np.uint32), (both >> np.uint64(32)).astype(np.int64)
 
 
-def signatures(tokens: np.ndarray, begins: np.ndarray, tables: HashTables) -> np.ndarray:
-    """A row of COORDINATES 16-bit MinHash values for each non-empty set; ``begins`` has the start of each."""
-    out = np.empty((len(begins), COORDINATES), np.uint16)
-    for i in range(COORDINATES):
-        least = np.minimum.reduceat(tokens * tables.factors[i] + tables.shifts[i], begins)
-        out[:, i] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)
-    return out
+def least_hashes(tokens: np.ndarray, begins: np.ndarray, tables: HashTables) -> np.ndarray:
+    """A row of COORDINATES 32-bit MinHash values for each non-empty set; ``begins`` has the start of each."""
+    return np.stack([np.minimum.reduceat(tokens * tables.factors[i] + tables.shifts[i], begins) for i in range(COORDINATES)], 1)
 
 
-def shingle_rows(words: int):
-    """A map over (id, units): each text's id, set key, number of shingles, signature and shingle hashes."""
+def child_nodes(paths: np.ndarray, values: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes below ``paths`` for sets with the MinHash ``values``, and the index of the path that each comes from.
+
+    A path samples a ``share`` of the coordinates; the set's value at each of them names a child."""
+    keys = mix(paths[:, None] + np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    row, coordinate = np.nonzero(keys < np.uint64(int((1 << 64) * share) - 1))
+    return mix(keys[row, coordinate] ^ (values[row, coordinate].astype(np.uint64) + np.uint64(1))).view(np.int64), row
+
+
+def shingle_rows(words: int, runs: int, share: float):
+    """A map over (id, units): each text's id, set key, number of shingles, first nodes, signature and shingle hashes.
+
+    The first nodes, below the roots 0 to ``runs`` - 1, are named by whole MinHash values, so unrelated texts hardly ever
+    share one; the signature keeps 16 bits of each value."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = HashTables()
         for batch in batches:
@@ -90,12 +98,17 @@ def shingle_rows(words: int):
                 ends = np.searchsorted(owner, np.arange(n + 1))
                 sizes = np.diff(ends)
                 full = np.flatnonzero(sizes)
-                signature = np.zeros((n, COORDINATES), np.uint16)
+                signature, nodes = np.zeros((n, COORDINATES), np.uint16), [()] * n
                 if len(full):
-                    signature[full] = signatures(tokens, ends[full], tables)
+                    least = least_hashes(tokens, ends[full], tables)
+                    signature[full] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)
+                    node, root = child_nodes(np.tile(np.arange(runs, dtype=np.uint64), len(full)), np.repeat(least, runs, 0), share)
+                    cuts = np.searchsorted(root, np.arange(len(full) + 1) * runs)
+                    for i, a, b in zip(full, cuts[:-1], cuts[1:]):
+                        nodes[i] = node[a:b]
                 sets = [tokens[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(row, n), pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                     pa.array(sizes.astype(np.int32)), pa.array([s.tobytes() for s in signature], pa.binary()), pa.array(sets, pa.binary())],
-                    names=["id", "set_key", "n_shingles", "signature", "shingles"])
+                     pa.array(sizes.astype(np.int32)), pa.array(nodes, pa.list_(pa.int64())), pa.array([s.tobytes() for s in signature], pa.binary()), pa.array(sets, pa.binary())],
+                    names=["id", "set_key", "n_shingles", "nodes", "signature", "shingles"])
     return run
