@@ -26,6 +26,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 CHUNKS = r" ?\S+|\s+(?!\S)|\s+"
 _NONE = np.int32(np.iinfo(np.int32).max)
 _CELLS, _CACHE = 1 << 20, 1 << 19
+#: Pieces remembered beside the sizes of chunks, which answer for most pieces.
+_COUNT_CACHE = 1 << 16
 #: Characters of the longest chunk whose number of tokens is remembered.
 _CHUNK = 64
 
@@ -194,6 +196,8 @@ class BytePairs:
             ends.append(len(self.sizes.new))
         if new := self.sizes.new:
             distinct = list(set(new))
+            if len(self.known) > _COUNT_CACHE:
+                self._forget()
             found = dict(zip(distinct, np.diff(self.encode(distinct)[1]).tolist()))
             totals = [n + sum(map(found.__getitem__, new[a:b])) for n, a, b in zip(totals, ends, ends[1:])]
             self.sizes.update((chunk, n) for chunk, n in found.items() if len(chunk) <= _CHUNK)

@@ -21,6 +21,8 @@ from trialworks.llm.storage import staged
 from trialworks.llm.text_units import code_units, ngram_hashes, unit_blocks
 
 ORDERS, BITS = (3, 5, 7), 20
+#: Characters whose n-grams are sorted at once.
+_BLOCK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, every = np.zeros((2, 1 << BITS), np.int32), np.ones(1 << BITS, bool)
     for batch in batches:
         label = batch["label"].to_numpy(zero_copy_only=False)
-        for row, units, starts in unit_blocks(batch["units"]):
+        for row, units, starts in unit_blocks(batch["units"], _BLOCK):
             owner, grams = _present(units, starts, every)
             for kind in (0, 1):
                 counts[kind] += np.bincount(grams[label[row + owner] == kind], minlength=1 << BITS).astype(np.int32)
@@ -62,7 +64,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _feature_rows(wanted: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, units, starts in unit_blocks(batch["units"]):
+            for row, units, starts in unit_blocks(batch["units"], _BLOCK):
                 owner, grams = _present(units, starts, wanted)
                 ends = np.searchsorted(owner, np.arange(len(starts))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch["label"].slice(row, len(starts) - 1), pa.ListArray.from_arrays(pa.array(ends), pa.array(grams))],
@@ -111,7 +113,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
         out = np.full(len(column), bias)
-        for row, units, starts in unit_blocks(column):
+        for row, units, starts in unit_blocks(column, _BLOCK):
             owner, grams = _present(units, starts, used)
             out[row:row + len(starts) - 1] += np.bincount(owner, weights[grams], len(starts) - 1)
         return pa.array(sigmoid(out))
