@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialworks.plans import (adherence, adverse_effects, audits, cleaning, demographics, effects, incremental,
-                              medication, pipeline, summaries)
+from trialworks.plans import (adherence, adverse_effects, analysis, audits, cleaning, demographics, effects, incremental,
+                              medication, models, pipeline, summaries)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "score_submissions": cleaning.score_submissions,
@@ -66,5 +66,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "subject_linkage_report": audits.subject_linkage_report,
     "clean_column_names": audits.clean_column_names,
     "refresh_assessments_incremental": incremental.refresh_assessments_incremental,
+    "repeated_measures_effects": models.repeated_measures_effects,
+    "attrition_predictors": models.attrition_predictors,
+    "adherence_adjusted_effects": adherence.adherence_adjusted_effects,
+    "analysis_dataset": analysis.analysis_dataset,
+    "summary_table": analysis.summary_table,
+    "scale_reliability": analysis.scale_reliability,
     "treatment_effects_end_to_end": pipeline.treatment_effects_end_to_end,
 }

@@ -9,6 +9,7 @@ one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -53,6 +54,20 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in carry])
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row that comes first for each key, ascending by ``order`` and then by the other columns, nulls last.
+
+    Rows that tie in every column are equal, so the result does not depend on how the rows lie."""
+    columns = [*order, *[c for c in df.columns if c not in (*order, *keys)]]
+    ranked = F.struct(*[x for c in columns for x in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))])
+    return df.groupBy(*keys).agg(F.min(ranked).alias("_first")).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns])
+
+
+def columns_matching(df: DataFrame, pattern: str) -> list[str]:
+    """Names of the columns that match ``pattern`` as a whole, in table order; case does not matter."""
+    return [c for c in df.columns if re.fullmatch(pattern, c, re.IGNORECASE)]
+
+
 @dataclass(frozen=True)
 class BoundedField:
     """An integer column of declared range, ranked ascending (largest wins) or descending."""

@@ -15,7 +15,7 @@ from trialworks.functions.scoring import all_periods_active, row_sum_skip_nulls
 from trialworks.functions.text import normalize_email
 from trialworks.operators.relational import share_of_total
 from trialworks.plans.cleaning import change_table
-from trialworks.plans.study import StudyInputs
+from trialworks.plans.study import DEFAULT_SETTINGS, StudyInputs, StudySettings
 from trialworks.sources import tables as T
 
 USAGE_COUNTERS = ["n_of_logins", "n_of_sessions", "n_of_exercises", "n_of_journal_entries"]
@@ -138,3 +138,33 @@ def absence_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     return share_of_total(counts, "n", name="share")
 
+
+
+def adherence_adjusted_effects(spark: SparkSession, data_dir: str, max_absences: int = MAX_ABSENCES,
+                               settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each treatment's effect among the subjects who adhered to it, with random assignment as the instrument.
+
+    The difference between all subjects of an arm and the control is divided by the share that adhered: an app user
+    active in every month, or a therapy subject who missed at most ``max_absences`` sessions. Unknown adherence counts
+    as none. Everything follows from one aggregate of means, variances and a covariance per outcome and arm."""
+    inputs = StudyInputs(spark, data_dir, settings)
+    usage = usage_by_wave_frame(inputs).select("email", F.col("adhered").alias("used"))
+    attended = absences_by_subject(inputs).select("email", (F.col("faltas") <= max_absences).alias("attended"))
+    adhered = F.when(F.col("arm") == "App", F.col("used")).when(F.col("arm") == "GCBT", F.col("attended"))
+    change = change_table(spark, data_dir, settings).join(usage, "email", "left").join(attended, "email", "left") \
+        .select("outcome", "arm", F.col("delta").cast("double").alias("delta"), F.coalesce(adhered, F.lit(False)).cast("double").alias("a"))
+    sums = change.groupBy("outcome", "arm").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("a").cast("long").alias("n_adhered"), F.avg("delta").alias("mean"),
+        F.var_samp("delta").alias("var"), F.var_samp("a").alias("var_a"), F.covar_samp("delta", "a").alias("cov"))
+    control = sums.where(F.col("arm") == settings.control_arm).select(
+        "outcome", F.col("n").alias("control_n"), F.col("mean").alias("control_mean"), F.col("var").alias("control_var"))
+    out = sums.where(F.col("arm") != settings.control_arm).join(control, "outcome", "left") \
+        .withColumn("itt", F.col("mean") - F.col("control_mean")).withColumn("s", F.col("n_adhered") / F.col("n")) \
+        .withColumn("effect", F.try_divide("itt", "s"))
+    # Variance of what is left of the change once the effect is taken off the subjects who adhered.
+    rest = F.greatest(F.col("var") + F.col("effect") ** 2 * F.col("var_a") - 2 * F.col("effect") * F.col("cov"), F.lit(0.0))
+    enough = (F.col("n") > 1) & (F.col("control_n") > 1)
+    error = F.when(enough, F.try_divide(F.sqrt(rest / F.col("n") + F.col("control_var") / F.col("control_n")), F.col("s")))
+    out = out.withColumn("std_error", F.when(F.col("effect").isNotNull(), error))
+    return out.select("outcome", "arm", "n", "n_adhered", "itt", "effect", "std_error",
+                      (F.col("effect") - 1.96 * F.col("std_error")).alias("ci_low"), (F.col("effect") + 1.96 * F.col("std_error")).alias("ci_high"))
