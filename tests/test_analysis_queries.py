@@ -41,6 +41,35 @@ def test_welch_pairs_match_direct_formula(spark, smallest, change):
         assert r.p <= r.p_adj <= 1
 
 
+def test_treatment_effects_match_direct_formulas(spark, smallest, change):
+    got = effects.treatment_effects(spark, smallest).toPandas()
+    assert len(got) == 6
+    for outcome, rows in got.groupby("outcome"):
+        want = {}
+        x = change[(change.outcome == outcome) & (change.arm == "WL")]["delta"].to_numpy(float)
+        for r in rows.itertuples():
+            y = change[(change.outcome == outcome) & (change.arm == r.arm)]["delta"].to_numpy(float)
+            if (outcome, r.arm) == ("UCLA-3", "App"):
+                both = pd.Series(np.concatenate([x, y]))
+                n, ties = len(both), both.value_counts().to_numpy(float)
+                w = both.rank()[:len(x)].sum() - len(x) * (len(x) + 1) / 2
+                var = len(x) * len(y) / 12 * (n + 1 - (ties ** 3 - ties).sum() / (n * (n - 1)))
+                p = math.erfc((w - len(x) * len(y) / 2 - 0.5) / math.sqrt(2 * var)) / 2
+                assert r.method == "rank-sum" and r.statistic == pytest.approx(w) and math.isnan(r.df)
+            else:
+                vx, vy = x.var(ddof=1) / len(x), y.var(ddof=1) / len(y)
+                t = (x.mean() - y.mean()) / math.sqrt(vx + vy)
+                df = (vx + vy) ** 2 / (vx ** 2 / (len(x) - 1) + vy ** 2 / (len(y) - 1))
+                half = t_two_sided(t, df) / 2
+                p = half if t > 0 else 1 - half
+                assert r.method == "Welch" and r.statistic == pytest.approx(t, rel=1e-9) and r.df == pytest.approx(df, rel=1e-9)
+            assert r.p == pytest.approx(p, abs=1e-6)
+            want[r.arm] = p
+        low, high = sorted(want.values())
+        for r in rows.itertuples():
+            assert r.p_adj == pytest.approx(min(high, 2 * low) if want[r.arm] == low else high, abs=1e-6)
+
+
 def test_kruskal_wallis_matches_ranks(spark, smallest, change):
     got = effects.kruskal_wallis_change(spark, smallest).toPandas().set_index("outcome")
     for outcome, group in change.groupby("outcome"):

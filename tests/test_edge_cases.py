@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from trialworks.plans import adherence, cleaning
+from trialworks.plans import adherence, cleaning, effects
 
 MANIFEST = [("w1_t0.xlsx", "T0", 0, 0, False), ("w1_t0_wl.xlsx", "T0_WL", 0, 0, True),
             ("w2_t1.xlsx", "T1", 1, 4, False), ("w3_t2.xlsx", "T2", 2, 8, False),
@@ -141,3 +141,12 @@ def test_baseline_table_cells(spark, smallest):
             assert all(r[a] is None or r[a].endswith("%)") for a in sizes)
         if r.variable == "cor":
             assert r.test in ("Pearson's chi-square test", "Fisher's exact test (simulated)")
+
+
+def test_one_value_samples_keep_their_rank_sums_in_the_family(spark):
+    """The effect table leaves a sample without variance untested; the family of all tests takes the rank-sum rows unchanged."""
+    change = spark.createDataFrame([("o", "WL", 1), ("o", "WL", 3), ("o", "WL", 4), ("o", "App", 2)], "outcome string, arm string, delta int")
+    want = effects.rank_sum_rows(change, "WL").first()
+    kept = effects.rank_sum_effects(change, "WL", require_variance=False).first()
+    assert want["p"] is not None and (kept["statistic"], kept["p"]) == (want["w"], want["p"])
+    assert effects.rank_sum_effects(change, "WL").first()["p"] is None

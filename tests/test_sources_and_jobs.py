@@ -57,6 +57,25 @@ def test_csv_reader_tokens_and_names(spark, tmp_path):
                                                                     (2, None, "b@example.org"), (3, 7, None)]
 
 
+def test_codes_and_long_numbers_keep_their_text(spark, tmp_path):
+    rows = ["ticket,room,zip,version,score,n", "12345678901234567891,12D,01234,1.10,2.5,7", "12345678901234567892,3F,99999,1.2,-3,-12"]
+    (tmp_path / "codes.csv").write_text("\n".join(rows) + "\n")
+    df = read_csv_export(spark, str(tmp_path / "codes.csv"))
+    assert [tuple(r) for r in df.orderBy("ticket").collect()] == [
+        ("12345678901234567891", "12D", "01234", "1.10", 2.5, 7), ("12345678901234567892", "3F", "99999", "1.2", -3.0, -12)]
+    declared = read_csv_export(spark, str(tmp_path / "codes.csv"), schema="zip int, score string")
+    assert sorted(map(tuple, declared.collect())) == [(1234, "2.5"), (99999, "-3")]
+
+
+def test_workbooks_with_a_declared_schema(spark, tmp_path):
+    sheet = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+             '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2"><v>31</v></c></row>')
+    (tmp_path / "book.xlsx").write_bytes(small_workbook(["Room", "Idade", "12D"], sheet))
+    assert [tuple(r)[1:] for r in read_workbooks(spark, str(tmp_path)).collect()] == [(1, "12D", 31)]
+    got = read_workbooks(spark, str(tmp_path), schema="idade double, absent string").collect()
+    assert [tuple(r)[1:] for r in got] == [(1, 31.0, None)]
+
+
 def test_stream_counts_survive_restart(spark, smallest, tmp_path):
     raw = spark.read.parquet(os.path.join(smallest, "questionnaire_responses.parquet")) \
         .select(*[f.name for f in SOURCE_SCHEMA.fields])

@@ -37,6 +37,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "outcome_boxplot_stats": summaries.outcome_boxplot_stats,
     "outcome_violin_density": summaries.outcome_violin_density,
     "change_ridge_density": summaries.change_ridge_density,
+    "violin_density_binned": summaries.violin_density_binned,
     "usage_by_wave": adherence.usage_by_wave,
     "usage_record_conflicts": adherence.usage_record_conflicts,
     "app_adherence": adherence.app_adherence,

@@ -45,14 +45,15 @@ def rank_sum_rows(change: DataFrame, control: str, value: str = "delta") -> Data
     return rank_sum_vs_reference(change, ["outcome"], "arm", value, control, "greater")
 
 
-def rank_sum_effects(change: DataFrame, control: str, value: str = "delta") -> DataFrame:
+def rank_sum_effects(change: DataFrame, control: str, value: str = "delta", require_variance: bool = True) -> DataFrame:
     """Rank-sum rows in the layout of the effect tables, one for every outcome and arm but the control.
 
-    A sample that is missing, has under two values or does not vary gives NULL statistic and p."""
+    With ``require_variance`` a sample that is missing, has under two values or does not vary gives NULL statistic and p;
+    otherwise the values of ``rank_sum_rows`` stay as they are."""
     m = moments(change, ["outcome", "arm"], value).withColumn("varies", (F.col("n") >= 2) & (F.col("var") > 0))
     arms = m.filter(F.col("arm") != control).select("outcome", "arm", "varies")
     against = m.filter(F.col("arm") == control).select("outcome", F.col("varies").alias("control_varies"))
-    tested = F.col("varies") & F.col("control_varies")
+    tested = F.col("varies") & F.col("control_varies") if require_variance else F.lit(True)
     return arms.join(against, "outcome", "left").join(rank_sum_rows(change, control, value), ["outcome", "arm"], "left").select(
         "outcome", "arm", F.lit("rank-sum").alias("method"), F.when(tested, F.col("w")).alias("statistic"),
         F.lit(None).cast("double").alias("df"), F.when(tested, F.col("p")).alias("p"))
@@ -86,7 +87,7 @@ def fdr_adjusted_test_family(spark: SparkSession, data_dir: str) -> DataFrame:
     control = DEFAULT_SETTINGS.control_arm
     welch = welch_vs_control(change, control).select(
         "outcome", "arm", F.lit("Welch").alias("method"), "statistic", "df", "p")
-    ranks = rank_sum_effects(change, control)
+    ranks = rank_sum_effects(change, control, require_variance=False)
     return benjamini_hochberg(welch.unionByName(ranks), []).select(
         "outcome", "arm", "method", "statistic", "df", "p", "p_adj")
 

@@ -7,13 +7,17 @@ aggregate per small group (outcome, time or wave, arm).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialworks.operators.continuous import binned_density
 from trialworks.operators.summaries import (boxplot_stats, even_grid, group_bandwidths, kernel_density,
                                             median_quartiles)
-from trialworks.plans.cleaning import assessments_long, change_table
+from trialworks.plans.cleaning import OUTCOMES, assessments_long, assessments_table, change_table
 from trialworks.plans.effects import pre_post_values
+from trialworks.plans.study import StudyInputs
+from trialworks.session import checkpoint_dir
+from trialworks.sources import tables as T
 
 # Axis limits of the published box and violin plots; values outside are dropped.
 AXIS_LOW, AXIS_HIGH = 0, 30
@@ -71,3 +75,36 @@ def change_ridge_density(spark: SparkSession, data_dir: str, points: int = 512)
     grid = grid.select("outcome", "point", "x", "bandwidth")
     dens = kernel_density(change, ["outcome", "arm"], "delta", grid, grid_keys=["outcome"])
     return dens.select("outcome", "arm", F.col("point").cast("int"), "x", "density", "bandwidth")
+
+
+def time_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's mean score per outcome over the time between its first and last assessment.
+
+    The mean is the area under the straight lines that join the scores, divided by the time they span. Assessments count
+    at the time their form was filled in; those without one are left out, and of several at one time the latest wave
+    counts. A subject needs two times."""
+    assessments = assessments_table(spark, data_dir)
+    filled = StudyInputs(spark, data_dir).table(T.QUESTIONNAIRE, ["submission_id", "submitted_at"]) \
+        .where(F.col("submitted_at").isNotNull()).join(assessments, "submission_id").distinct()
+    names = [name for _, name in OUTCOMES]
+    row = F.struct(F.unix_micros(F.col("submitted_at").cast("timestamp")).alias("at"), "wave", *names)
+    # A subject has one row for each wave, so its list is short.
+    subjects = filled.groupBy("email", "arm").agg(F.array_sort(F.collect_list(row)).alias("s"))
+    alone = F.filter("s", lambda x, i: F.coalesce(F.get("s", i + 1)["at"] != x["at"], F.lit(True)))
+    subjects = subjects.withColumn("s", alone).where(F.size("s") > 1)
+    steps = F.sequence(F.lit(1), F.size("s") - 1)
+
+    def mean(name: str) -> Column:
+        area = F.transform(steps, lambda i: (F.get("s", i)["at"] - F.get("s", i - 1)["at"]) * (F.get("s", i)[name] + F.get("s", i - 1)[name]) / 2.0)
+        return F.aggregate(area, F.lit(0.0), lambda a, b: a + b) / (F.element_at("s", -1)["at"] - F.element_at("s", 1)["at"])
+
+    return subjects.select("email", "arm", F.inline(F.array(*[
+        F.struct(F.lit(label).alias("outcome"), mean(name).alias("score")) for label, name in OUTCOMES])))
+
+
+def violin_density_binned(spark: SparkSession, data_dir: str, points: int = 512) -> DataFrame:
+    """Density of the subjects' time-weighted mean scores per outcome and arm, a continuous outcome."""
+    checkpoint_dir(spark)
+    scores = time_weighted_scores(spark, data_dir).checkpoint()
+    density = binned_density(scores, ["outcome", "arm"], "score", points)
+    return density.withColumn("point", F.col("point").cast("int"))

@@ -27,8 +27,9 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialworks.functions.text import clean_name_py, unique_names
 from trialworks.session import store_root
@@ -153,27 +154,38 @@ def _wide_rows(names: list[str]):
     return decode
 
 
-def _narrowest_type(df: DataFrame, columns: list[str]) -> dict[str, str]:
-    """long, double or string per column: the narrowest type that holds every non-empty value.
-
-    Codes written with leading zeros are text."""
-    checks = []
-    for c in columns:
-        code = F.col(c).rlike(r"^\s*[+-]?0[0-9]")
-        checks += [F.count_if(F.col(c).isNotNull() & (code | F.col(c).try_cast("long").isNull())).alias(f"{c}__l"),
-                   F.count_if(F.col(c).isNotNull() & (code | F.col(c).try_cast("double").isNull())).alias(f"{c}__d")]
-    row = df.agg(*checks).first()
-    return {c: "long" if row[f"{c}__l"] == 0 else "double" if row[f"{c}__d"] == 0 else "string"
-            for c in columns}
-
-
-def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Rows of all workbooks in ``folder``: file, row, then one typed column per cleaned header."""
-    names = header_names(spark, folder, pattern)
-    schema = ", ".join(["file string", "row long", *[f"`{n}` string" for n in names]])
-    decoded = _list_files(spark, folder, pattern).select("path", "content").mapInPandas(_wide_rows(names), schema)
-    copy = f"{store_root(spark)}/workbook-scans/{uuid.uuid4().hex}"
-    decoded.write.parquet(copy)
-    wide = spark.read.parquet(copy)
-    types = _narrowest_type(wide, names)
-    return wide.select("file", "row", *[F.col(n).cast(types[n]).alias(n) for n in names])
+#: Numbers that read back as they were written: no leading zeros, no letters, no more digits than the type holds.
+_LONG, _DOUBLE = r"-?(0|[1-9][0-9]{0,17})", r"-?(?=[0-9.]{1,16}$)(0|[1-9][0-9]*)([.][0-9]*[1-9])?"
+
+
+def typed_columns(df: DataFrame, columns: list[str], schema: StructType | None = None) -> list[Column]:
+    """Text columns in their declared type or, without a schema, as long or double where that keeps every value.
+
+    Codes such as ``012``, ``12D``, ``1.10`` or numbers of twenty digits stay text. A value that does not fit a declared
+    type fails the job."""
+    if schema is not None:
+        return [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    row = df.agg(*[F.count_if(~F.col(c).rlike(f"^{pattern}$")).alias(f"{c}__{kind}")
+                   for c in columns for kind, pattern in (("long", _LONG), ("double", _DOUBLE))]).first()
+    kinds = {c: next((kind for kind in ("long", "double") if row[f"{c}__{kind}"] == 0), "string") for c in columns}
+    return [F.col(c).cast(kinds[c]).alias(c) for c in columns]
+
+
+def as_schema(schema: StructType | str | None) -> StructType | None:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx", schema: StructType | str | None = None) -> DataFrame:
+    """Rows of all workbooks in ``folder``: file, row, then one typed column per cleaned header.
+
+    With a ``schema`` (cleaned names and types) only its columns are read, and no pass over the files is needed to find
+    their headers and types; a workbook without one of them has NULL there."""
+    schema = as_schema(schema)
+    names = schema.names if schema is not None else header_names(spark, folder, pattern)
+    text = ", ".join(["file string", "row long", *[f"`{n}` string" for n in names]])
+    wide = _list_files(spark, folder, pattern).select("path", "content").mapInPandas(_wide_rows(names), text)
+    if schema is None:
+        copy = f"{store_root(spark)}/workbook-scans/{uuid.uuid4().hex}"
+        wide.write.parquet(copy)
+        wide = spark.read.parquet(copy)
+    return wide.select("file", "row", *typed_columns(wide, names, schema))
