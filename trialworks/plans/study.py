@@ -1,8 +1,7 @@
 """Study settings and the raw inputs every job starts from.
 
 ``StudyInputs`` reads the study tables of one data folder with subject keys
-already normalized. Nothing here runs a Spark job except the size check of
-the wave manifest before it is broadcast.
+already normalized. Nothing here runs a Spark job.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Questionnaire exports land as Parquet files in a folder. The stream scores
 each row, keeps complete rows with a subject, labels them from the wave
-manifest (a stream-static broadcast join, after a row-count check) and de-duplicates (label, subject)
+manifest (a stream-static join) and de-duplicates (label, subject)
 pairs in the state store. Each new pair is appended once to a Parquet sink
 whose commit log, together with the query checkpoint, makes the output
 exactly-once: a query stopped at any point and started again on the same
