@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from trialworks.llm.chat import render_conversations
 from trialworks.llm.language import fit_languages, language_of
 from trialworks.llm.packing import optimal_boundaries, packed_batches
 from trialworks.llm.page_text import fit_pages, longest_blocks, main_text
+from trialworks.llm.page_tree import PageTree
 from trialworks.llm.quality import fit_quality, quality_score
 from trialworks.llm.queries import packed_documents
 from trialworks.llm.toxicity import fit_toxicity, toxicity_score
@@ -99,6 +101,27 @@ def test_main_text_of_pages(table):
     assert fit_pages(pages.where("false")) is None
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ("<title>t</title><p>One<p>Two", ["One", "Two"]),
+    ("<head><title>t</title><meta charset=utf-8><article><p>One</article>", ["One"]),
+    ("<head><style>p {}</style>Bare text <b>too</b>", ["Bare text too"]),
+    ("<body><i><p>One</i> two.</p>", ["One two."]),
+    ("<table><tr><td>a<td>b<tr><td>c</table>d", ["a", "b", "c", "d"]),
+    ("<ul><li>a<ul><li>b</ul>c<li>d</ul>", ["a", "b", "c", "d"]),
+    ("<p>a<button>x</button> b</section></p></b>c", ["a b", "c"])])
+def test_omitted_and_badly_nested_tags(html, blocks):
+    assert [text for _, text in PageTree(html).blocks] == blocks
+
+
+@pytest.mark.parametrize("tag", ["<i>x", "<div>x", "<a>x", "<button>", "<td>x", "<section></div>"])
+def test_work_grows_with_the_page_however_tags_are_nested(tag):
+    def seconds(copies: int) -> float:
+        start = time.process_time()
+        PageTree(tag * copies)
+        return time.process_time() - start
+    assert seconds(80_000) < 40 * max(seconds(8_000), 0.01)
+
+
 def test_pages_are_learnt_from_whole_blocks(table):
     block = " ".join(_sentences(9, PLAIN, 100))
     assert len(block) > 10_000

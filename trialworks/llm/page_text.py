@@ -135,7 +135,8 @@ def kept_nodes(page: PageTree, chance: np.ndarray) -> np.ndarray:
 def main_text(html: Column | str, model: PageModel | None) -> Column:
     """The article of a page: its blocks in page order, joined by a newline, each with its white space made single spaces.
 
-    Character references are decoded; markup, scripts and styles are left out. A null or empty page, and one where
+    Character references are decoded; markup, scripts and styles are left out. A ``header`` counts as a header inside the
+    article too, so a heading that only it holds is usually dropped with it. A null or empty page, and one where
     nothing is kept, gives an empty string; so does every page if the model is None."""
     html = F.col(html) if isinstance(html, str) else html
     if model is None:

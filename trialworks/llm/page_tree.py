@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -17,9 +17,14 @@ h1 h2 h3 h4 h5 h6 header hr html iframe legend li main menu nav ol p pre section
 HIDDEN = frozenset("""script style head title noscript template svg canvas object audio video button select option textarea input iframe
 annotation annotation-xml""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: An element on the left ends an open one of those on the right.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-          "option": {"option"}, "body": {"head"}}
+#: What can stand in a page's head; anything else ends it, as does text.
+HEAD = frozenset("base link meta noscript script style template title".split())
+#: An element on the left ends the innermost open block while that is one of those on the right.
+_CELLS = {"td", "th"}
+_ROWS = {*_CELLS, "tr"}
+_SECTIONS = {*_ROWS, "tbody", "thead", "tfoot"}
+CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": _CELLS, "th": _CELLS, "tr": _ROWS,
+          "tbody": _SECTIONS, "thead": _SECTIONS, "tfoot": _SECTIONS}
 CONTENT_WORDS = "article body content entry main page post story text".split()
 OTHER_WORDS = """ad ads advert advertisement author banner breadcrumb byline comment comments consent cookie disqus footer form gdpr header legal
 login menu meta modal nav navbar navigation newsletter notice pagination pager popup promo recommended related reply replies search share sharing
@@ -51,15 +56,19 @@ class Node:
 class PageTree(HTMLParser):
     """``nodes`` in page order, parents first; ``blocks`` as (node, text) in page order.
 
-    Unclosed and stray tags are accepted: a new block element ends an open paragraph, and an end tag ends
-    everything that was opened inside its element."""
+    Tags may be omitted, left open or badly nested, and are read as browsers do: what cannot stand in the head ends it, a
+    new block element ends an open paragraph, the end tag of a block ends everything opened inside it, and that of an
+    inline element ends no block. Work grows with the length of the page, however its tags are nested."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.nodes, self.blocks = [Node("html", -1, 0)], []
-        self._open: list[tuple[str, int]] = [("html", 0)]
+        # Open blocks and hidden elements: tag, node, place of the innermost open block. Other elements leave no trace.
+        self._open: list[tuple[str, int, int]] = [("html", 0, 0)]
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
-        self._hidden = self._links = 0
+        self._hidden = 0
+        self._link: int | None = None
         self.feed(html)
         self.close()
         self._end_block()
@@ -82,51 +91,58 @@ class PageTree(HTMLParser):
 
     def _close_to(self, place: int) -> None:
         """End the open elements from ``place`` on."""
-        if any(tag in BLOCKS for tag, _ in self._open[place:]):
+        if self._open[-1][2] >= place:
             self._end_block()
-        for tag, _ in self._open[place:]:
+        for tag, _, _ in self._open[place:]:
+            self._places[tag].pop()
             self._hidden -= tag in HIDDEN
-            self._links -= tag == "a"
         del self._open[place:]
+        if self._link is not None and self._link >= place:
+            self._link = None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "html":
             return
+        if self._open[-1][0] == "head" and tag not in HEAD:
+            self._close_to(len(self._open) - 1)
         if tag == "br":
             self._text.append(" ")
         if tag in VOID and tag != "hr":
             return
-        ends = CLOSES.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
-        for place in range(len(self._open) - 1, 0, -1):
-            name = self._open[place][0]
-            if name in ends:
-                self._close_to(place)
-                break
-            if name in BLOCKS and name not in ("td", "th", "dd", "dt"):
-                break
-        at = self._open[-1][1]
+        if tag == "a":
+            self._link = len(self._open) - 1
+        if tag not in BLOCKS and tag not in HIDDEN:
+            return
         if tag in BLOCKS:
+            ends = CLOSES.get(tag, set()) | {"p"}
+            while self._open[self._open[-1][2]][0] in ends:
+                self._close_to(self._open[-1][2])
             self._end_block()
             if tag == "hr":
                 return
+            at = self._open[-1][1]
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop", "aria-label"))
             self.nodes[at].children.append(len(self.nodes))
             self.nodes.append(Node(tag, at, self.nodes[at].depth + 1, tuple({w.lower() for w in _WORD.findall(named)})))
-            at = len(self.nodes) - 1
+            entry = tag, len(self.nodes) - 1, len(self._open)
+        else:
+            entry = tag, *self._open[-1][1:]
         self._hidden += tag in HIDDEN
-        self._links += tag == "a"
-        self._open.append((tag, at))
+        self._places[tag].append(len(self._open))
+        self._open.append(entry)
 
     def handle_endtag(self, tag: str) -> None:
-        for place in range(len(self._open) - 1, 0, -1):
-            if self._open[place][0] == tag:
-                self._close_to(place)
-                return
+        if tag == "a":
+            self._link = None
+        elif self._places[tag]:
+            self._close_to(self._places[tag][-1])
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self._close_to(len(self._open) - 1)
         if not self._hidden:
             self._text.append(data)
-            if self._links:
+            if self._link is not None:
                 self.nodes[self._open[-1][1]].linked += len(data.strip())
 
 
