@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from trialworks.operators.continuous import binned_density, exact_quartiles, running_sum
+from trialworks.operators.continuous import binned_density, exact_quartiles, running_sums
 from trialworks.plans import cleaning, summaries
 
 
@@ -22,7 +22,7 @@ def values(spark):
 
 def test_running_sums_cross_ranges(spark):
     rows = [(g, float(i), i % 4) for g in "ab" for i in range(500)]
-    got = running_sum(spark.createDataFrame(rows, "g string, v double, w long").repartition(3), ["g"], "v", "w", "upto").collect()
+    got = running_sums(spark.createDataFrame(rows, "g string, v double, w long").repartition(3), ["g"], "v", {"upto": "w"}).collect()
     assert sorted((r.g, r.v, r.upto) for r in got) == [(g, float(i), sum(j % 4 for j in range(i + 1))) for g in "ab" for i in range(500)]
 
 

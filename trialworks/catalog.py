@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialworks.plans import (adherence, adverse_effects, analysis, audits, cleaning, demographics, effects, incremental,
-                              medication, models, pipeline, summaries)
+from trialworks.plans import (adherence, adverse_effects, analysis, audits, cleaning, comments, demographics, effects, incremental,
+                              medication, models, pipeline, responders, summaries)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "score_submissions": cleaning.score_submissions,
@@ -73,5 +73,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "analysis_dataset": analysis.analysis_dataset,
     "summary_table": analysis.summary_table,
     "scale_reliability": analysis.scale_reliability,
+    "reliable_change": responders.reliable_change,
+    "time_to_response": responders.time_to_response,
+    "subgroup_effects": responders.subgroup_effects,
+    "mistyped_email_pairs": audits.mistyped_email_pairs,
+    "adverse_comment_words": comments.adverse_comment_words,
     "treatment_effects_end_to_end": pipeline.treatment_effects_end_to_end,
 }

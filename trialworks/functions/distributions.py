@@ -127,6 +127,13 @@ def chi2_upper(x: float, df: float) -> float:
     return _gamma_continued_fraction(a, half_x)
 
 
+def f_upper(f: float, df1: float, df2: float) -> float:
+    """P(F > f) for an F variable with ``df1`` and ``df2`` degrees of freedom."""
+    if any(math.isnan(v) for v in (f, df1, df2)) or df1 <= 0 or df2 <= 0:
+        return math.nan
+    return incomplete_beta(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f))
+
+
 def _vectorize(fn, *series: pd.Series) -> pd.Series:
     values = [s.to_numpy(dtype="float64", na_value=np.nan) for s in series]
     out = np.array([fn(*row) for row in zip(*values)], dtype="float64")
@@ -148,6 +155,11 @@ def chi2_upper_udf(x: pd.Series, df: pd.Series) -> pd.Series:
     return _vectorize(chi2_upper, x, df)
 
 
+@F.pandas_udf(DoubleType())
+def f_upper_udf(f: pd.Series, df1: pd.Series, df2: pd.Series) -> pd.Series:
+    return _vectorize(f_upper, f, df1, df2)
+
+
 def _nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
@@ -171,6 +183,11 @@ def chi2_upper_tail(x: Column, df: Column) -> Column:
                   _nan_to_null(chi2_upper_udf(x.cast("double"), df.cast("double"))))
 
 
+def f_upper_tail(f: Column, df1: Column, df2: Column) -> Column:
+    return F.when(f.isNotNull() & df1.isNotNull() & df2.isNotNull(),
+                  _nan_to_null(f_upper_udf(f.cast("double"), df1.cast("double"), df2.cast("double"))))
+
+
 def _poly(x: Column, coefficients: list[float]) -> Column:
     """Horner evaluation, coefficients listed from the highest power down."""
     acc = F.lit(coefficients[0])

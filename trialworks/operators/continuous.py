@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,25 +15,26 @@ from trialworks.session import checkpoint_dir
 BINS = 150
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
-    """Add the sum of ``weight`` over a group's rows up to each ``value``; values are distinct within a group.
+def running_sums(df: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, str]) -> DataFrame:
+    """Add a column for each name in ``sums``: the sum of its weight over a group's rows up to each ``value``.
 
-    Rows are dealt out by ranges of group and value, so a large group is spread over tasks. Each range is summed on its
-    own and starts from the total of the group's ranges before it."""
+    Values are distinct within a group. Rows are dealt out by ranges of group and value, so a large group is spread over
+    tasks. Each range is summed on its own and starts from the total of the group's ranges before it."""
     checkpoint_dir(df.sparkSession)
     # The ranges are drawn from a sample, so they are kept: computed again, they might differ.
     ranged = df.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()).checkpoint()
-    totals = ranged.groupBy(*keys, "_range").agg(F.sum(weight).alias("_total"))
-    before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_total")
-    own = F.sum(weight).over(Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    return ranged.withColumn(name, own).join(totals.select(*keys, "_range", before.alias("_before")), [*keys, "_range"]) \
-        .withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before")
+    totals = ranged.groupBy(*keys, "_range").agg(*[F.sum(w).alias(f"_{name}") for name, w in sums.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_range")
+    own = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    before = totals.select(*keys, "_range", *[(F.sum(f"_{name}").over(earlier) - F.col(f"_{name}")).alias(f"_{name}") for name in sums])
+    return ranged.withColumns({name: F.sum(w).over(own) for name, w in sums.items()}).join(before, [*keys, "_range"]) \
+        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in sums}).drop("_range", *[f"_{name}" for name in sums])
 
 
 def exact_quartiles(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Keys, n, q1, median and q3, by linear interpolation between the ordered values; nulls are left out."""
     counted = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_sum(counted, keys, "_v", "_c", "_upto")
+    ranked = running_sums(counted, keys, "_v", {"_upto": "_c"})
     sizes = ranked.groupBy(*keys).agg(F.max("_upto").alias("n"))
     shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.text import clean_name, normalize_email, unique_names_in_order
 from trialworks.plans.study import StudyInputs
+from trialworks.session import checkpoint_dir
 from trialworks.sources import tables as T
 
 # Tables holding a subject e-mail, with the column it is in.
@@ -98,6 +99,53 @@ def subject_linkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("email", *flags.values(), "arm", n_sources.cast("int").alias("n_sources"))
 
 
+def slip_pairs(people: DataFrame, key: str) -> DataFrame:
+    """Pairs (a, b) of rows whose distinct ``key`` texts are one slip apart, a's text before b's by code point.
+
+    A slip is a character missing, extra or replaced, or two neighbours swapped. Rows meet on what a slip leaves unchanged
+    and where it happened, so a join yields little but true pairs, however many neighbours a text has."""
+    places = F.sequence(F.lit(1), F.greatest(F.char_length(key), F.lit(1)))
+    row, text = F.struct(*people.columns).alias("row"), F.col(key)
+
+    def unchanged(at, width):
+        return F.xxhash64(F.lit(width), at, F.substring(text, F.lit(1), at - 1), F.substring(text, at + width, F.char_length(text)))
+
+    # Deleting any character of a run gives the same text; only the last one is deleted.
+    differs = lambda at: F.substring(text, at, F.lit(1)) != F.substring(text, at + 1, F.lit(1))
+    shorter = people.select(row, F.explode(F.filter(places, differs)).alias("at")).select(
+        "row", F.concat(F.substring(F.col(f"row.{key}"), F.lit(1), F.col("at") - 1),
+                        F.substring(F.col(f"row.{key}"), F.col("at") + 1, F.char_length(f"row.{key}"))).alias("text"))
+    missing = shorter.join(people.select(row.alias("other"), text.alias("text")), "text").select(
+        F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b"))
+
+    replaced = F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(1).alias("width"), unchanged(at, 1).alias("rest")))
+    one, two = (lambda at: F.substring(text, at, F.lit(1))), (lambda at: F.substring(text, at + 1, F.lit(1)))
+    swapped = F.transform(F.filter(places, lambda at: (at < F.char_length(text)) & differs(at)), lambda at: F.struct(
+        at.alias("at"), F.lit(2).alias("width"), F.xxhash64(unchanged(at, 2), F.least(one(at), two(at)), F.greatest(one(at), two(at))).alias("rest")))
+    marks = people.select(row, F.inline(F.concat(replaced, swapped)))
+    a, b = F.col(f"a.{key}"), F.col(f"b.{key}")
+    at, width = F.col("at"), F.col("width")
+    same = (F.char_length(a) == F.char_length(b)) & (F.substring(a, F.lit(1), at - 1) == F.substring(b, F.lit(1), at - 1)) \
+        & (F.substring(a, at + width, F.char_length(a)) == F.substring(b, at + width, F.char_length(b))) \
+        & ((width == 1) | (F.substring(a, at, width) == F.reverse(F.substring(b, at, width))))
+    equal_length = marks.withColumnRenamed("row", "a").join(marks.withColumnRenamed("row", "b"), ["at", "width", "rest"]).where((a < b) & same)
+    return missing.unionByName(equal_length.select("a", "b"))
+
+
+def mistyped_email_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of subject e-mails one typing slip apart, with their arms and the number of sources that hold both.
+
+    Pairs that share no source are the likeliest to be one subject under two spellings."""
+    inputs = StudyInputs(spark, data_dir)
+    bit = F.element_at(F.create_map(*[F.lit(x) for i, (name, _) in enumerate(EMAIL_SOURCES) for x in (name, 1 << i)]), F.col("source_table"))
+    people = email_rows(inputs).groupBy("email").agg(F.bit_or(bit).alias("sources")) \
+        .join(inputs.resolved_arms().select("email", "arm"), "email", "left").select("email", "sources", "arm")
+    checkpoint_dir(spark)
+    pairs = slip_pairs(people.checkpoint(), "email")
+    return pairs.select(F.col("a.email").alias("email_a"), F.col("b.email").alias("email_b"), F.col("a.arm").alias("arm_a"), F.col("b.arm").alias("arm_b"),
+                        F.bit_count(F.col("a.sources").bitwiseAND(F.col("b.sources"))).cast("int").alias("n_shared_sources"))
+
+
 def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique ASCII snake_case column names from the raw sheet headers, per source file."""
     headers = StudyInputs(spark, data_dir).table(T.HEADERS, ["source_file", "position", "raw_header"])
