@@ -258,7 +258,8 @@ def encode_texts(spark: SparkSession, text: Column | str, vocabulary: BytePairs)
             sizes.append(np.diff(starts))
         ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-    return encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+    # Spark repeats a deterministic function for each column made from its result; encoding costs too much for that.
+    return encode.asNondeterministic()(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
 
 def count_tokens(spark: SparkSession, text: Column | str, vocabulary: BytePairs) -> Column:
