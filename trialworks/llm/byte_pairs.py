@@ -245,21 +245,40 @@ def _ship(spark: SparkSession, vocabulary: BytePairs) -> Callable[[], BytePairs]
     return get
 
 
+def _encoded(coder: BytePairs, texts: pa.Array) -> pa.Array:
+    ids, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    for run in _runs(texts.to_pylist()):
+        coded, starts = coder.encode(run)
+        ids.append(coded)
+        sizes.append(np.diff(starts))
+    ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+
+
+def _decoded(coder: BytePairs, lists: pa.Array) -> pa.Array:
+    ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+    return pa.array([coder.decode(ids[a:b].tolist()) for a, b in zip(np.r_[0, ends[:-1]].astype(int), ends)], pa.binary())
+
+
 def encode_texts(spark: SparkSession, text: Column | str, vocabulary: BytePairs) -> Column:
     """Token ids of a whole text, without special tokens; a null or empty text has none."""
     coder = _ship(spark, vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-        for run in _runs(texts.to_pylist()):
-            coded, starts = coder().encode(run)
-            ids.append(coded)
-            sizes.append(np.diff(starts))
-        ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-    # Spark repeats a deterministic function for each column made from its result; encoding costs too much for that.
-    return encode.asNondeterministic()(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+        return _encoded(coder(), texts)
+    return encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+
+
+def encode_and_decode(spark: SparkSession, text: Column | str, vocabulary: BytePairs) -> Column:
+    """``ids`` as ``encode_texts`` gives them and the ``bytes`` that they decode to, with one encoding of the text."""
+    coder = _ship(spark, vocabulary)
+
+    @F.arrow_udf("ids array<int>, bytes binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(coder(), texts)
+        return pa.StructArray.from_arrays([ids, _decoded(coder(), ids)], ["ids", "bytes"])
+    return both(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
 
 def count_tokens(spark: SparkSession, text: Column | str, vocabulary: BytePairs) -> Column:
@@ -278,7 +297,5 @@ def decode_tokens(spark: SparkSession, ids: Column | str, vocabulary: BytePairs)
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        decode_ids = coder().decode
-        return pa.array([decode_ids(ids[a:b].tolist()) for a, b in zip(np.r_[0, ends[:-1]].astype(int), ends)], pa.binary())
+        return _decoded(coder(), lists)
     return decode(F.col(ids) if isinstance(ids, str) else ids)

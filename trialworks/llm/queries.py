@@ -75,11 +75,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    vocabulary = byte_pairs.read_ranks(spark)
-    coded = docs.select("doc_id", byte_pairs.encode_texts(spark, "text", vocabulary).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2(byte_pairs.decode_tokens(spark, "ids", vocabulary), 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", byte_pairs.encode_and_decode(spark, "text", byte_pairs.read_ranks(spark)).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("coded.bytes", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
