@@ -6,10 +6,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trialworks.llm import near_duplicates
 from trialworks.llm.components import connected_components
-from trialworks.llm.exact_duplicates import _look_up, duplicate_texts, grow_directory
+from trialworks.llm.exact_duplicates import _directory, _index, _look_up, duplicate_texts, grow_directory
 from trialworks.llm.near_duplicates import similar_texts
 from trialworks.llm.near_vectors import similar_vectors
 
@@ -80,11 +81,30 @@ def test_exact_duplicates_match_brute_force(table):
 
 
 def test_a_text_finds_its_entry_in_its_own_bucket_only(table):
-    rows = table([(1, 5, "a", 1, 0), (2, -5, "b", 1, 4)], "doc_id long, key long, text_sha256 string, rank long, bucket int")
+    rows = table([(1, 5, "a", 1, 0, 0), (2, -5, "b", 1, 4, 1)], "doc_id long, key long, text_sha256 string, rank long, bucket int, row long")
     index = table([(5, "a", 1, 1, 0), (-5, "b", 1, 1, 0)], "key long, text_sha256 string, best long, group_size long, bucket int")
     assert [r.doc_id for r in _look_up(rows, index).collect()] == [1]
 
 
+def test_an_index_chains_texts_of_one_key_and_merges_shares(table):
+    texts = table([(0, 0, 5, "a", 3), (0, 1, 5, "a", 4), (0, 1, 5, "b", 1), (1, 0, 9, "a", 1)],
+                  "bucket int, share int, key long, bytes string, rank long")
+    digest = {hashlib.sha256(t.encode()).hexdigest(): t for t in "ab"}
+    entries = [(r.bucket, r.key, digest[r.text_sha256], r.best, r.group_size) for r in _index(texts).collect()]
+    assert sorted(entries) == [(0, 5, "a", 4, 2), (0, 5, "b", 1, 1), (1, 9, "a", 1, 1)]
+
+
+def test_one_text_in_most_rows_is_shared_by_several_tasks(table):
+    docs = table([(i, "same text" if i % 3 else f"text {i}") for i in range(90)], "doc_id long, text string")
+    keys = docs.select(F.xxhash64("text").alias("key"))
+    depth, directory = _directory(keys, 10)
+    slots = directory.collect()
+    assert len(slots) == 1 << depth and max(r.shares for r in slots) >= 6
+    found = duplicate_texts(docs, "text", "doc_id", capacity=10).collect()
+    assert {(r.keep_id, r.group_size) for r in found if r.doc_id % 3} == {(1, 60)}
+    assert sum(r.kept for r in found) == 31
+
+
 def test_a_directory_splits_overfull_buckets_only():
     counts = {0: 9, 1: 1, 4: 2, 7: 2}
     assert grow_directory(counts, 3, 100) == [0]

@@ -1,11 +1,11 @@
 """Exact duplicates of texts, found through an extendible-hash index on shared files.
 
-Texts are equal when they are identical after white space is deleted. The index has one entry for each
-distinct text. Grouping by the hash key and the bytes themselves chains texts whose keys collide as entries of
-their own, and combines copies before they are shuffled. A directory over the leading bits of the key says
-which bucket holds an entry: it starts with one bucket and doubles while a bucket is overfull, which then
-splits on the next bit. Buckets are ranges of keys and each is written by the task that owns it; a text then
-finds its bucket through the directory, and its entry by key and text inside that bucket. Everything runs as DataFrame operations.
+Texts are equal when they are identical after white space is deleted. A directory over the leading bits of a text's
+hash key names its bucket: it starts with one bucket and doubles while a bucket is overfull, which then splits on the
+next bit. Every bucket is a range of keys. Its texts are sent to the task that owns it, which compares the bytes of
+those with equal keys and chains different texts as entries of their own. A bucket that no bit can split, since one
+text fills it, is shared by several tasks, whose entries are merged afterwards. The index holds one entry for each
+distinct text, and every text finds its entry by bucket, key and digest. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from trialworks.llm.storage import staged
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Most leading bits of a key that the directory tells apart, so that it stays small enough for every task.
+MOST_BITS = 20
 
 
 def grow_directory(counts: dict[int, int], bits: int, capacity: int) -> list[int]:
@@ -44,20 +46,31 @@ def grow_directory(counts: dict[int, int], bits: int, capacity: int) -> list[int
     return directory
 
 
-def _bucket(key: Column, directory: list[int]) -> Column:
-    """The directory's bucket for a key."""
+def _directory(keys: DataFrame, capacity: int) -> tuple[int, DataFrame]:
+    """Depth of the directory for a table of keys, and its slots with their bucket and the tasks that share it."""
+    bits = min(MOST_BITS, (keys.count() // capacity).bit_length() + 3)
+    counts = {r["slot"]: r["count"] for r in keys.groupBy(_slot(bits).alias("slot")).count().collect()}
+    directory = grow_directory(counts, bits, capacity)
     depth = (len(directory) - 1).bit_length()
-    slot = F.shiftrightunsigned(key, 64 - depth).cast("int") if depth else F.lit(0)
-    return F.element_at(F.array(*[F.lit(b) for b in directory]), slot + 1)
+    held = dict.fromkeys(directory, 0)
+    for slot, count in counts.items():
+        held[directory[slot >> (bits - depth)]] += count
+    slots = [(slot, bucket, 1 + held[bucket] // (capacity + 1)) for slot, bucket in enumerate(directory)]
+    return depth, keys.sparkSession.createDataFrame(slots, "slot int, bucket int, shares int")
 
 
-def duplicate_texts(docs: DataFrame, text: str, doc_id: str, capacity: int = 1_000_000) -> DataFrame:
+def _slot(bits: int) -> Column:
+    """The leading bits of the key."""
+    return F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0)
+
+
+def duplicate_texts(docs: DataFrame, text: str, doc_id: str, capacity: int = 5_000) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
 
     Of equal texts the row with the most characters in the original text stays, then the least doc_id (null
     last), then one of the rows that repeat that id. A null text counts as empty, and empty texts equal each
-    other. ``text_sha256`` is the hash of the text without white space. ``capacity`` is the number of entries a
-    bucket of the index may hold. An empty table gives an empty result."""
+    other. ``text_sha256`` is the hash of the text without white space. ``capacity`` is the number of texts that a
+    bucket of the index may hold before it splits. An empty table gives an empty result."""
     original = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.char_length(original).alias("n"),
                        F.regexp_replace(original, WHITE_SPACE, "").alias("bytes")) \
@@ -65,21 +78,28 @@ def duplicate_texts(docs: DataFrame, text: str, doc_id: str, capacity: int = 1_0
     # More characters first, then the lower id: one number, so that its maximum needs no sort.
     order = F.col("n").cast("decimal(10,0)") * F.lit(Decimal(10) ** 20) \
         - F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("decimal(19,0)")
-    entries = staged(rows.groupBy("key", "bytes").agg(F.max(order).alias("best"), F.count("*").alias("group_size"))
-                     .withColumn("text_sha256", F.sha2("bytes", 256)).drop("bytes"), "entries")
-    bits = min(20, max(1, (entries.count() // capacity).bit_length() + 3))
-    counts = entries.groupBy(F.shiftrightunsigned("key", 64 - bits).cast("int").alias("slot")).count()
-    directory = grow_directory({r["slot"]: r["count"] for r in counts.collect()}, bits, capacity)
-    index = staged(entries.withColumn("bucket", _bucket(F.col("key"), directory))
-                   .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "index")
-    return _look_up(rows.withColumn("text_sha256", F.sha2("bytes", 256)).withColumn("rank", order).drop("bytes", "n")
-                    .withColumn("bucket", _bucket(F.col("key"), directory)), index)
+    keys = staged(rows.select("doc_id", "key", F.sha2("bytes", 256).alias("text_sha256"), order.alias("rank"),
+                              F.monotonically_increasing_id().alias("row")), "keys")
+    depth, directory = _directory(keys, capacity)
+
+    def placed(df: DataFrame) -> DataFrame:
+        return df.withColumn("slot", _slot(depth)).join(F.broadcast(directory), "slot").drop("slot")
+
+    texts = placed(rows).withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares")).repartition("bucket", "share")
+    return _look_up(placed(keys), _index(texts.withColumn("rank", order)))
+
+
+def _index(texts: DataFrame) -> DataFrame:
+    """The entries of every bucket, from texts that lie with the tasks that own or share it."""
+    entries = texts.groupBy("bucket", "share", "key", "bytes").agg(F.max("rank").alias("best"), F.count("*").alias("n")) \
+        .select("bucket", "key", F.sha2("bytes", 256).alias("text_sha256"), "best", "n")
+    return staged(entries.repartition("bucket").groupBy("bucket", "key", "text_sha256")
+                  .agg(F.max("best").alias("best"), F.sum("n").alias("group_size")), "index")
 
 
 def _look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Each row with its entry, searched in the row's bucket only."""
     entry = ["bucket", "key", "text_sha256"]
-    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "keys")
     found = rows.join(index, entry)
     stays = found.where("rank = best").groupBy(*entry).agg(F.min("row").alias("stays"), F.min("doc_id").alias("keep_id"))
     return rows.join(index.join(stays, entry), entry) \
