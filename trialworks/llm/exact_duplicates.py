@@ -10,6 +10,7 @@ distinct text, and every text finds its entry by bucket, key and digest. Everyth
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -55,8 +56,9 @@ def _directory(keys: DataFrame, capacity: int) -> tuple[int, DataFrame]:
     held = dict.fromkeys(directory, 0)
     for slot, count in counts.items():
         held[directory[slot >> (bits - depth)]] += count
-    slots = [(slot, bucket, 1 + held[bucket] // (capacity + 1)) for slot, bucket in enumerate(directory)]
-    return depth, keys.sparkSession.createDataFrame(slots, "slot int, bucket int, shares int")
+    slots = json.dumps([[bucket, 1 + held[bucket] // (capacity + 1)] for bucket in directory])
+    table = keys.sparkSession.range(1).select(F.posexplode(F.from_json(F.lit(slots), "array<array<int>>")).alias("slot", "place"))
+    return depth, staged(table.select("slot", F.col("place")[0].alias("bucket"), F.col("place")[1].alias("shares")), "directory")
 
 
 def _slot(bits: int) -> Column:
