@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from trialworks.operators.continuous import binned_density, exact_quartiles, running_sums
+from trialworks.operators.stat_tests import kruskal_wallis, rank_sum_vs_reference
 from trialworks.plans import cleaning, summaries
 
 
@@ -62,3 +63,36 @@ def test_time_weighted_means_match_subject_rows(spark, smallest):
             want |= {(email, o): np.trapezoid(own[c].to_numpy(float), at) / (at[-1] - at[0]) for o, c in cleaning.OUTCOMES}
     assert got.to_dict() == pytest.approx(want)
     assert len(summaries.violin_density_binned(spark, smallest).columns) == 6
+
+
+def _mid_ranks(values: pd.Series) -> pd.Series:
+    return values.rank(method="average")
+
+
+def test_rank_tests_agree_with_ranks_spread_over_tasks(spark):
+    pick = np.random.default_rng(5)
+    rows = [(o, "abc"[i % 3], float(v)) for o in ("few", "many")
+            for i, v in enumerate(pick.integers(0, 9, 600) if o == "few" else pick.standard_normal(600))]
+    df = spark.createDataFrame([*rows, ("few", "a", None)], "o string, arm string, v double").repartition(4)
+    for test, more in ((kruskal_wallis, {}), (rank_sum_vs_reference, {"reference": "a"})):
+        plain, spread = (sorted(test(df, ["o"], "arm", "v", **more, **how).collect()) for how in ({}, {"sums": running_sums}))
+        assert len(plain) == len(spread) > 1
+        for a, b in zip(plain, spread):
+            assert list(a[:2]) == list(b[:2]) and list(a[2:]) == pytest.approx(list(b[2:]), rel=1e-12)
+
+
+def test_mean_scores_are_ranked_as_by_pandas(spark, smallest):
+    scores = summaries.time_weighted_scores(spark, smallest).toPandas()
+    got = summaries.mean_score_rank_tests(spark, smallest).toPandas()
+    assert len(got) == 9
+    for r in got.itertuples():
+        own = scores[scores.outcome == r.outcome]
+        if r.method == "rank-sum":
+            own = own[own.arm.isin(["WL", r.arm])]
+            control = own.arm == "WL"
+            want = _mid_ranks(own.score)[control].sum() - control.sum() * (control.sum() + 1) / 2
+        else:
+            n, ranks = len(own), _mid_ranks(own.score).groupby(own.arm)
+            ties = own.score.value_counts()
+            want = (12 / (n * (n + 1)) * (ranks.sum() ** 2 / ranks.count()).sum() - 3 * (n + 1)) / (1 - (ties ** 3 - ties).sum() / (n ** 3 - n))
+        assert r.n == len(own) and r.statistic == pytest.approx(want, rel=1e-9) and 0 <= r.p <= 1

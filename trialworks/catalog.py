@@ -28,6 +28,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "welch_pairwise_arms": effects.welch_pairwise_arms,
     "rank_sum_vs_control": effects.rank_sum_vs_control,
     "kruskal_wallis_change": effects.kruskal_wallis_change,
+    "mean_score_rank_tests": summaries.mean_score_rank_tests,
     "baseline_score_balance": effects.baseline_score_balance,
     "normality_screen": effects.normality_screen,
     "normality_of_change": effects.normality_of_change,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -64,11 +64,24 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
             .agg(F.count(F.lit(1)).alias("c")))
 
 
+def windowed_sums(df: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, str]) -> DataFrame:
+    """Running sums by one window per group, for values with few distinct ones, such as scores.
+
+    ``operators.continuous.running_sums`` does the same for any number of distinct values."""
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(*RUNNING)
+    return df.withColumns({name: F.sum(weight).over(w) for name, weight in sums.items()})
+
+
+#: ``windowed_sums`` or a function that takes and returns the same.
+RunningSums = Callable[[DataFrame, Sequence[str], str, Mapping[str, str]], DataFrame]
+
+
 def rank_sum_vs_reference(df: DataFrame, keys: Sequence[str], sample: str, value: str,
-                          reference: str, alternative: str = "greater", correction: float = 0.5) -> DataFrame:
+                          reference: str, alternative: str = "greater", correction: float = 0.5,
+                          sums: RunningSums = windowed_sums) -> DataFrame:
     """Wilcoxon-Mann-Whitney test of the ``reference`` sample (x) against every other sample (y).
 
-    Normal approximation with mid-ranks, tie correction and continuity ``correction``.
+    Normal approximation with mid-ranks, tie correction and continuity ``correction``. ``sums`` ranks the values.
     Returns keys, ``sample``, n_control, n_arm, w, z, p."""
     keys = list(keys)
     hist = value_histogram(df, keys + [sample], value)
@@ -76,7 +89,7 @@ def rank_sum_vs_reference(df: DataFrame, keys: Sequence[str], sample: str, value
     other = hist.filter(F.col(sample) != reference).select(*keys, sample, "x", F.col("c").alias("cy"))
     pairs = other.select(*keys, sample).distinct()
     combined = control.join(pairs, keys).join(other, keys + [sample, "x"], "full")
-    return _rank_sum_from_pair_histogram(combined, keys + [sample], alternative, correction)
+    return _rank_sum_from_pair_histogram(combined, keys + [sample], alternative, correction, sums)
 
 
 def rank_sum_two_samples(df: DataFrame, keys: Sequence[str], sample: str, value: str,
@@ -91,12 +104,11 @@ def rank_sum_two_samples(df: DataFrame, keys: Sequence[str], sample: str, value:
 
 
 def _rank_sum_from_pair_histogram(combined: DataFrame, group: list[str], alternative: str,
-                                  correction: float) -> DataFrame:
+                                  correction: float, sums: RunningSums = windowed_sums) -> DataFrame:
     combined = combined.select(*group, "x", F.coalesce("cx", F.lit(0)).cast("double").alias("cx"),
                                F.coalesce("cy", F.lit(0)).cast("double").alias("cy"))
     combined = combined.withColumn("t", F.col("cx") + F.col("cy"))
-    w = Window.partitionBy(*group).orderBy("x").rowsBetween(*RUNNING)
-    combined = combined.withColumn("mid", F.sum("t").over(w) - (F.col("t") - 1) / 2)
+    combined = sums(combined, group, "x", {"upto": "t"}).withColumn("mid", F.col("upto") - (F.col("t") - 1) / 2)
     agg = combined.groupBy(*group).agg(
         F.sum("cx").alias("nx"), F.sum("cy").alias("ny"),
         F.sum(F.col("cx") * F.col("mid")).alias("rx"),
@@ -124,13 +136,12 @@ def _rank_sum_from_pair_histogram(combined: DataFrame, group: list[str], alterna
                       F.when((nx > 0) & (ny > 0), w_stat).alias("w"), z.alias("z"), p.alias("p"))
 
 
-def kruskal_wallis(df: DataFrame, keys: Sequence[str], sample: str, value: str) -> DataFrame:
-    """Kruskal-Wallis H with mid-ranks and tie correction; df = samples present - 1."""
+def kruskal_wallis(df: DataFrame, keys: Sequence[str], sample: str, value: str, sums: RunningSums = windowed_sums) -> DataFrame:
+    """Kruskal-Wallis H with mid-ranks and tie correction; df = samples present - 1. ``sums`` ranks the values."""
     keys = list(keys)
     hist = value_histogram(df, keys + [sample], value)
     totals = hist.groupBy(*keys, "x").agg(F.sum("c").cast("double").alias("t"))
-    w = Window.partitionBy(*keys).orderBy("x").rowsBetween(*RUNNING)
-    totals = totals.withColumn("mid", F.sum("t").over(w) - (F.col("t") - 1) / 2)
+    totals = sums(totals, keys, "x", {"upto": "t"}).withColumn("mid", F.col("upto") - (F.col("t") - 1) / 2)
     ties = totals.groupBy(*keys).agg(F.sum(F.col("t") ** 3 - F.col("t")).alias("ties"))
     per_sample = hist.join(totals, keys + ["x"]).groupBy(*keys, sample).agg(
         F.sum("c").cast("double").alias("nk"), F.sum(F.col("c") * F.col("mid")).alias("rk"))

@@ -38,15 +38,17 @@ NEQ_COLUMNS = [_answer(i) for i in NEQ_ITEMS] + [_intensity(i) for i in NEQ_ITEM
 
 
 def treated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct follow-up submissions of treated analysed subjects with arm and week."""
+    """Distinct follow-up submissions of treated analysed subjects with arm and week.
+
+    Other files and subjects are dropped before copies are removed, which shuffles every column."""
     inputs = StudyInputs(spark, data_dir)
-    rows = inputs.responses(["submission_id", "source_file", *NEQ_COLUMNS]).distinct()
+    rows = inputs.responses(["submission_id", "source_file", *NEQ_COLUMNS])
     weeks = inputs.manifest().filter(F.col("wave").isin(list(FOLLOW_UP_WAVES))).select("source_file", "week")
     rows = rows.join(weeks, "source_file")
     cohort = change_table(spark, data_dir).filter(F.col("arm").isin(list(inputs.settings.treated_arms))) \
         .select("email", "arm").distinct()
     return salted_join(rows, cohort, ["email"], "inner", salt_source=["submission_id"],
-                       hot_rows=inputs.settings.hot_rows, counts_from=inputs.subject_keys())
+                       hot_rows=inputs.settings.hot_rows, counts_from=inputs.subject_keys()).distinct()
 
 
 def answer_label(code: F.Column) -> F.Column:

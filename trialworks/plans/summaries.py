@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.operators.continuous import binned_density
+from trialworks.operators.continuous import binned_density, running_sums
+from trialworks.operators.stat_tests import kruskal_wallis, rank_sum_vs_reference
 from trialworks.operators.summaries import (boxplot_stats, even_grid, group_bandwidths, kernel_density,
                                             median_quartiles)
 from trialworks.plans.cleaning import OUTCOMES, assessments_long, assessments_table, change_table
 from trialworks.plans.effects import pre_post_values
-from trialworks.plans.study import StudyInputs
+from trialworks.plans.study import DEFAULT_SETTINGS, StudyInputs
 from trialworks.session import checkpoint_dir
 from trialworks.sources import tables as T
 
@@ -108,3 +109,18 @@ def violin_density_binned(spark: SparkSession, data_dir: str, points: int = 512)
     scores = time_weighted_scores(spark, data_dir).checkpoint()
     density = binned_density(scores, ["outcome", "arm"], "score", points)
     return density.withColumn("point", F.col("point").cast("int"))
+
+
+def mean_score_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the arms differ in how severe symptoms were over the whole trial, and not only at its end?
+
+    Rank tests of the subjects' time-weighted mean scores, a continuous outcome whose ranks are spread over tasks: per
+    outcome a Kruskal-Wallis row over all arms (arm is null, statistic H), and for each treated arm a rank-sum row of the
+    control against it (statistic W, alternative greater)."""
+    checkpoint_dir(spark)
+    scores = time_weighted_scores(spark, data_dir).checkpoint()
+    overall = kruskal_wallis(scores, ["outcome"], "arm", "score", running_sums).select(
+        "outcome", F.lit(None).cast("string").alias("arm"), F.lit("Kruskal-Wallis").alias("method"), "n", F.col("h").alias("statistic"), "p")
+    arms = rank_sum_vs_reference(scores, ["outcome"], "arm", "score", DEFAULT_SETTINGS.control_arm, "greater", sums=running_sums).select(
+        "outcome", "arm", F.lit("rank-sum").alias("method"), (F.col("n_control") + F.col("n_arm")).alias("n"), F.col("w").alias("statistic"), "p")
+    return overall.unionByName(arms)
