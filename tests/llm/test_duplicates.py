@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trialworks.llm import near_duplicates
+from trialworks.llm import components, near_duplicates
 from trialworks.llm.components import connected_components
 from trialworks.llm.exact_duplicates import _directory, _index, _look_up, duplicate_texts, grow_directory
 from trialworks.llm.near_duplicates import similar_texts
@@ -121,6 +121,14 @@ def test_components_of_chains_and_stars(table):
     assert sorted(map(len, labels.values())) == [35, 61]
 
 
+def test_a_large_star_is_joined_in_one_round(table, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "staged", lambda df, name, f=components.staged: written.append(name) or f(df, name))
+    found = connected_components(table([(500, i) for i in range(1000) if i != 500], "a long, b long")).collect()
+    assert len(found) == 1000 and len({r.component for r in found}) == 1
+    assert written.count("hooks") == 1
+
+
 def test_similar_vectors_match_brute_force(table):
     pick = np.random.default_rng(3)
     base = pick.standard_normal((60, 16))
