@@ -118,6 +118,20 @@ def test_f_tail_agrees_with_closed_forms():
     assert f_upper(0.0, 3, 5) == 1 and math.isnan(f_upper(1.0, 0, 5))
 
 
+def test_times_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [("PHQ-9", arm, 1000 * i + j, i % 3 > 0) for j, arm in enumerate(("App", "GCBT", "WL")) for i in range(1, 41)]
+    schema = "outcome string, arm string, time long, responded boolean"
+    assert len(responders.compare_times(spark.createDataFrame(rows, schema).mapInPandas(count, schema), "WL").collect()) == 3
+    assert seen.value == len(rows)
+
+
 def one_slip(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
@@ -135,6 +149,12 @@ def test_slips_match_a_comparison_of_all_pairs(spark):
     assert {tuple(r) for r in found} == {(a, b) for a, b in itertools.combinations(texts, 2) if one_slip(a, b)}
 
 
+def test_slips_are_found_from_one_mark_a_character(spark):
+    marks = audits.deletion_marks(spark.createDataFrame([("abbc", "x" * 99), ("é🙂", "y" * 99)], "text string, extra string"), "text")
+    assert sorted(r.at for r in marks.collect()) == [0, 0, 1, 1, 2, 3, 4]
+    assert {t for _, t in marks.dtypes} == {"bigint", "int"}
+
+
 def test_mistyped_emails_carry_arms_and_shared_sources(spark, smallest):
     got = audits.mistyped_email_pairs(spark, smallest).toPandas()
     linked = audits.subject_linkage_report(spark, smallest).toPandas().set_index("email")

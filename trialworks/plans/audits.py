@@ -7,7 +7,7 @@ by a large share of rows is still combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialworks.functions.text import clean_name, normalize_email, unique_names_in_order
@@ -99,37 +99,44 @@ def subject_linkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("email", *flags.values(), "arm", n_sources.cast("int").alias("n_sources"))
 
 
+def _without(text: Column, at: Column) -> Column:
+    return F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.char_length(text)))
+
+
+def deletion_marks(people: DataFrame, key: str) -> DataFrame:
+    """(id, at, rest): for every character of ``key``, hashes of the text and of what deleting the character leaves.
+
+    Deleting any character of a run gives the same text; only the last one is deleted. Place 0 stands for the whole text."""
+    text = F.col(key)
+    places = F.filter(F.sequence(F.lit(0), F.char_length(text)),
+                      lambda at: (at == 0) | (F.substring(text, at, F.lit(1)) != F.substring(text, at + 1, F.lit(1))))
+    return people.select(F.xxhash64(key).alias("id"), F.inline(F.transform(places, lambda at: F.struct(
+        at.alias("at"), F.xxhash64(F.when(at == 0, text).otherwise(_without(text, at))).alias("rest")))))
+
+
 def slip_pairs(people: DataFrame, key: str) -> DataFrame:
     """Pairs (a, b) of rows whose distinct ``key`` texts are one slip apart, a's text before b's by code point.
 
-    A slip is a character missing, extra or replaced, or two neighbours swapped. Rows meet on what a slip leaves unchanged
-    and where it happened, so a join yields little but true pairs, however many neighbours a text has."""
-    places = F.sequence(F.lit(1), F.greatest(F.char_length(key), F.lit(1)))
-    row, text = F.struct(*people.columns).alias("row"), F.col(key)
-
-    def unchanged(at, width):
-        return F.xxhash64(F.lit(width), at, F.substring(text, F.lit(1), at - 1), F.substring(text, at + width, F.char_length(text)))
-
-    # Deleting any character of a run gives the same text; only the last one is deleted.
-    differs = lambda at: F.substring(text, at, F.lit(1)) != F.substring(text, at + 1, F.lit(1))
-    shorter = people.select(row, F.explode(F.filter(places, differs)).alias("at")).select(
-        "row", F.concat(F.substring(F.col(f"row.{key}"), F.lit(1), F.col("at") - 1),
-                        F.substring(F.col(f"row.{key}"), F.col("at") + 1, F.char_length(f"row.{key}"))).alias("text"))
-    missing = shorter.join(people.select(row.alias("other"), text.alias("text")), "text").select(
-        F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b"))
-
-    replaced = F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(1).alias("width"), unchanged(at, 1).alias("rest")))
-    one, two = (lambda at: F.substring(text, at, F.lit(1))), (lambda at: F.substring(text, at + 1, F.lit(1)))
-    swapped = F.transform(F.filter(places, lambda at: (at < F.char_length(text)) & differs(at)), lambda at: F.struct(
-        at.alias("at"), F.lit(2).alias("width"), F.xxhash64(unchanged(at, 2), F.least(one(at), two(at)), F.greatest(one(at), two(at))).alias("rest")))
-    marks = people.select(row, F.inline(F.concat(replaced, swapped)))
-    a, b = F.col(f"a.{key}"), F.col(f"b.{key}")
-    at, width = F.col("at"), F.col("width")
-    same = (F.char_length(a) == F.char_length(b)) & (F.substring(a, F.lit(1), at - 1) == F.substring(b, F.lit(1), at - 1)) \
-        & (F.substring(a, at + width, F.char_length(a)) == F.substring(b, at + width, F.char_length(b))) \
-        & ((width == 1) | (F.substring(a, at, width) == F.reverse(F.substring(b, at, width))))
-    equal_length = marks.withColumnRenamed("row", "a").join(marks.withColumnRenamed("row", "b"), ["at", "width", "rest"]).where((a < b) & same)
-    return missing.unionByName(equal_length.select("a", "b"))
+    A slip is a character missing, extra or replaced, or two neighbours swapped. Two such texts are equal once a character
+    is deleted from one or both, so rows meet on hashes of what deletions leave. Only hashes are dealt out for every
+    deletion; the rows themselves follow for those that meet another."""
+    shared = deletion_marks(people, key).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("rest"))).where("n > 1").drop("n")
+    checkpoint_dir(people.sparkSession)
+    met = shared.join(people.select(F.xxhash64(key).alias("id"), F.struct(*people.columns).alias("row")), "id").drop("id").checkpoint()
+
+    a, b, at_a, at_b = F.col(f"a.{key}"), F.col(f"b.{key}"), F.col("at_a"), F.col("at_b")
+    at = F.least(at_a, at_b)
+
+    def same_but(width):
+        return (F.substring(a, F.lit(1), at - 1) == F.substring(b, F.lit(1), at - 1)) \
+            & (F.substring(a, at + width, F.char_length(a)) == F.substring(b, at + width, F.char_length(b)))
+
+    # Swapped neighbours meet twice, once for each of the two characters.
+    swapped = (at_a < at_b) & (F.substring(a, at, F.lit(2)) == F.reverse(F.substring(b, at, F.lit(2)))) & same_but(2)
+    slip = F.when(at_a == 0, (at_b > 0) & (a == _without(b, at_b))).when(at_b == 0, b == _without(a, at_a)) \
+        .otherwise((F.char_length(a) == F.char_length(b)) & (same_but(1) | swapped))
+    return met.select("rest", F.col("row").alias("a"), F.col("at").alias("at_a")) \
+        .join(met.select("rest", F.col("row").alias("b"), F.col("at").alias("at_b")), "rest").where((a < b) & slip).select("a", "b")
 
 
 def mistyped_email_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
