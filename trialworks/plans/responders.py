@@ -12,6 +12,7 @@ from trialworks.plans.analysis import BASELINE_VARIABLES, analysis_frame, scale_
 from trialworks.plans.cleaning import CHANGE_INPUTS, OUTCOMES, assessments_table, change_table
 from trialworks.plans.medication import highest_medication
 from trialworks.plans.study import DEFAULT_SETTINGS, StudyInputs, StudySettings
+from trialworks.session import checkpoint_dir
 from trialworks.sources import tables as T
 
 DAY = 86_400_000_000  # microseconds
@@ -68,7 +69,9 @@ def compare_times(times: DataFrame, control: str) -> DataFrame:
 
     Times may all differ, so the subjects still at risk are counted by running sums that are spread over tasks."""
     group = ["outcome", "arm"]
-    counted = times.groupBy(*group, "time").agg(F.count(F.lit(1)).alias("c"), F.count_if("responded").alias("d"))
+    checkpoint_dir(times.sparkSession)
+    # Kept, since several steps read it and finding the times anew shuffles all submissions.
+    counted = times.groupBy(*group, "time").agg(F.count(F.lit(1)).alias("c"), F.count_if("responded").alias("d")).checkpoint()
     sizes = counted.groupBy(*group).agg(F.sum("c").alias("n"), F.sum("d").alias("n_responded"))
     others = counted.where(F.col("arm") == control).drop("arm").join(sizes.where(F.col("arm") != control).select(*group), "outcome")
     zero = F.lit(0).cast("long")
