@@ -7,11 +7,12 @@ import time
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from trialworks.llm import stages
-from trialworks.llm.byte_pairs import SPLIT, count_tokens, decode_tokens, encode_texts, read_ranks
+from trialworks.llm.byte_pairs import SPLIT, BytePairs, count_tokens, decode_tokens, encode_texts, piece_starts, read_ranks
 from trialworks.llm.chat import render_conversations
 from trialworks.llm.language import fit_languages, language_of
 from trialworks.llm.packing import optimal_boundaries, packed_batches
@@ -85,6 +86,30 @@ def test_tokens_equal_the_common_encoder_and_decode_back(spark, table):
         assert bytes(r.bytes) == (r.text or "").encode()
 
 
+def test_pieces_found_in_numpy_are_those_of_the_pattern():
+    pick = random.Random(6)
+    parts = ["'", "'s", "'re", "'ll", "'D", "l", "e", "s", " ", " ", "\n", "\u2003", "\x1c", "é", "\u0301", "中", "🙂", "7", "½", ",", "\x00"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(20_000)]
+    joined, edges = "\n".join(["", *texts, ""]), np.cumsum([0, *(len(t) + 1 for t in texts)])
+    starts = piece_starts(joined, edges).tolist()
+    found = [joined[a:b] for a, b in zip(starts, [*starts[1:], len(joined)])]
+    assert found == ["\n", *(piece for t in texts for piece in [*regex.findall(SPLIT, t), "\n"])]
+
+
+def test_counting_tokens_takes_much_less_time_than_encoding(spark):
+    pick = random.Random(7)
+    words = ["".join(pick.choices("aeionrst", k=pick.randint(2, 9))) for _ in range(60_000)]
+    texts, tokens = _sentences(8, words, 40_000), read_ranks(spark).tokens
+
+    def seconds(work: str) -> float:
+        coder = BytePairs(tokens)
+        getattr(coder, work)(["warm 'up"])
+        start = time.process_time()
+        getattr(coder, work)(texts)
+        return time.process_time() - start
+    assert min(seconds("count") for _ in range(3)) * 1.5 < min(seconds("encode") for _ in range(3))
+
+
 def test_main_text_of_pages(table):
     texts = _sentences(5, PLAIN, 60)
     page = "<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>" \
